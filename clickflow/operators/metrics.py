@@ -87,15 +87,18 @@ def top_action_ties(events: DataFrame) -> DataFrame:
     )
 
 
-def event_counts(events: DataFrame, window: Horizon, prune_dates: bool = True) -> DataFrame:
+def event_counts(events: DataFrame, window: Horizon, trust_event_date: bool = False) -> DataFrame:
     """Per-user count of events inside ``window``; NULL user_id is one group.
 
-    Users without a counted event have no row. With ``prune_dates`` the
-    ``event_date`` range of the window is added, so only reachable date
-    partitions are read.
+    Users without a counted event have no row. The window is a plain
+    comparison on ``event_time``, which Parquet uses to skip row groups. With
+    ``trust_event_date`` the matching ``event_date`` range is added as well,
+    so a date-partitioned table is read only for the dates the window can
+    reach; that is exact only when every row's ``event_date`` is the UTC date
+    of its ``event_time``, as in tables written by the landing job.
     """
     cond = window.condition()
-    if prune_dates and "event_date" in events.columns:
+    if trust_event_date:
         cond = window.date_condition() & cond
     return events.where(cond).groupBy(USER).agg(F.count(F.lit(1)).alias("u_count"))
 

@@ -60,13 +60,21 @@ def enrich_events_trailing(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def user_counts_cumulative(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Per-user cumulative count (the enrichment's rule), reading only reachable dates."""
+    """Per-user cumulative count (the enrichment's rule) as of the default time.
+
+    The given table's ``event_date`` is not trusted to match ``event_time``,
+    so the scan is narrowed through row-group statistics on ``event_time``;
+    see :func:`clickflow.operators.metrics.event_counts` for date pruning.
+    """
     landed = read_landed(spark, table(tables_dir, "landed_events"))
     return metrics.event_counts(landed, horizon(DEFAULT_AS_OF, "cumulative", DEFAULT_HOURS))
 
 
 def user_counts_trailing(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Per-user count in the three hours before as_of, reading only reachable dates."""
+    """Per-user count in the three hours before the default time.
+
+    Narrowed through row-group statistics on ``event_time``, as above.
+    """
     landed = read_landed(spark, table(tables_dir, "landed_events"))
     return metrics.event_counts(landed, horizon(DEFAULT_AS_OF, "trailing", DEFAULT_HOURS))
 
