@@ -47,18 +47,22 @@ def late_event_counts(decoded: DataFrame) -> DataFrame:
     and the largest broker-minus-event delay in whole seconds (rounded down).
 
     ``decoded`` has the broker ``timestamp`` and the decoded ``event_time``.
+    Records without a decoded time form the NULL-date group, which counts no
+    events and is dropped after the aggregate; a filter before it would be
+    pushed into the decoding projection and parse every message again.
     """
-    timed = decoded.where(F.col("event_time").isNotNull()).select(
+    timed = decoded.select(
         utc_date(F.col("event_time")).alias("event_date"),
+        F.col("event_time").isNotNull().alias("has_time"),
         (utc_date(F.col("timestamp")) > utc_date(F.col("event_time"))).alias("is_late"),
         (F.unix_micros(F.col("timestamp")) - F.unix_micros(F.col("event_time"))).alias("delay_us"),
     )
     per_date = timed.groupBy("event_date").agg(
-        F.count(F.lit(1)).alias("events"),
+        F.count_if(F.col("has_time")).alias("events"),
         F.count_if(F.col("is_late")).alias("late"),
         F.max("delay_us").alias("max_delay_us"),
     )
-    return per_date.select(
+    return per_date.where(F.col("events") > 0).select(
         "event_date", "events", "late", floor_div(F.col("max_delay_us"), MICROS_PER_SECOND).alias("max_delay_seconds")
     )
 

@@ -87,3 +87,19 @@ def read_snapshot(spark: SparkSession, path: str, view: str | None = None) -> Da
 def write_side_output(df: DataFrame, path: str) -> None:
     """Append rows to a side output such as a quarantine folder."""
     df.write.mode("append").parquet(path)
+
+
+def spread(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
+    """Give CPU-heavy per-row work (JSON parsing, checks) one task per core.
+
+    A scan yields one task per Parquet row group, so a table stored as a few
+    large row groups would parse on a few threads. When ``df`` has fewer
+    partitions than ``min_partitions`` (default: the session's default
+    parallelism) its rows are redistributed round-robin first. A large input
+    already has more partitions than that, and is returned unchanged, so no
+    shuffle is added at scale.
+    """
+    target = min_partitions or df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < target:
+        return df.repartition(target)
+    return df
