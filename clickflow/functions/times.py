@@ -71,3 +71,14 @@ def utc_date(ts: Column) -> Column:
 def floor_div(numerator: Column, divisor: int) -> Column:
     """Exact integer floor division of a BIGINT column by a positive constant."""
     return ((numerator - F.pmod(numerator, F.lit(divisor))) / F.lit(divisor)).cast("long")
+
+
+def hours_from(ts: Column, as_of) -> Column:
+    """Signed hours from ``as_of`` to ``ts``, on whole epoch seconds.
+
+    Positive for times after ``as_of``. Fractions of a second are dropped on
+    both sides before subtracting, and the difference is divided by 3600
+    without rounding. NULL times give NULL.
+    """
+    ref = to_micros(parse_as_of(as_of)) // MICROS_PER_SECOND
+    return (F.unix_seconds(ts) - F.lit(ref)) / F.lit(3600)

@@ -25,25 +25,36 @@ def run_enrichment(
     horizon_kind: str = "cumulative",
     hours: float = DEFAULT_HOURS,
     num_files: int | None = None,
+    cache_source: bool = False,
 ) -> DataFrame:
     """Enrich every event of the landed table at ``source`` into ``target``.
 
     Reads all dates from the table root, writes the snapshot as Snappy
     Parquet replacing ``target`` entirely (``num_files=1`` for one file) and
     returns the snapshot as published. ``target`` may not overlap ``source``.
+    The source is scanned twice (metrics, then the join); ``cache_source``
+    keeps the first scan in executor memory and disk for the second, which
+    only pays off when the table fits the cluster's storage memory.
     """
-    write_snapshot(
-        enrich(
-            read_landed(spark, source),
-            as_of,
-            horizon_kind=horizon_kind,
-            hours=hours,
-            metrics_path=work_path(spark, "user-metrics"),
-        ),
-        target,
-        num_files=num_files,
-        source=source,
-    )
+    landed = read_landed(spark, source)
+    if cache_source:
+        landed = landed.persist()
+    try:
+        write_snapshot(
+            enrich(
+                landed,
+                as_of,
+                horizon_kind=horizon_kind,
+                hours=hours,
+                metrics_path=work_path(spark, "user-metrics"),
+            ),
+            target,
+            num_files=num_files,
+            source=source,
+        )
+    finally:
+        if cache_source:
+            landed.unpersist()
     return read_snapshot(spark, target)
 
 
