@@ -14,6 +14,11 @@ merge:
    just those bucket directories with a dynamic partition overwrite. Until the
    write commits, readers keep seeing the previous snapshot.
 
+Bucketed writes use Spark's ``rebalance`` hint on the bucket column: adaptive
+execution gathers each bucket into about one file and splits only buckets
+above the advisory partition size, so a bucket holding a very hot user is
+still written by many tasks.
+
 The result equals a full recompute with the same ``as_of``. When new events
 touch most buckets, the merge rewrites most of the snapshot; the bucket count
 sets that trade-off.
@@ -41,6 +46,7 @@ def write_bucketed(snapshot: DataFrame, target: str, buckets: int = DEFAULT_BUCK
     (
         snapshot.select(*ENRICHED_COLUMNS)
         .withColumn(BUCKET, user_bucket(buckets))
+        .hint("rebalance", BUCKET)
         .write.mode("overwrite")
         .option("compression", "snappy")
         .partitionBy(BUCKET)
@@ -84,14 +90,13 @@ def merge_new_events(
     ``as_of`` must be the one the snapshot was built with. ``staging_path``
     (a fresh folder on shared storage) receives the rewritten buckets before
     they replace the old ones, which also cuts the plan's dependency on the
-    files being replaced. The staged rows are not re-shuffled by bucket, so a
-    bucket holding a very hot user is still written by many tasks.
+    files being replaced.
     """
     snapshot = spark.read.parquet(snapshot_path)
     merged_buckets(snapshot, new_events, as_of, hours, buckets).write.mode("errorifexists").parquet(staging_path)
     staged = spark.read.parquet(staging_path)
     (
-        staged.sortWithinPartitions(BUCKET)
+        staged.hint("rebalance", BUCKET)
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .option("compression", "snappy")
