@@ -58,3 +58,13 @@ def test_audit_lists_columns_with_row_count(spark):
     df = spark.createDataFrame([(None, 1, "a", None, None, None)] * 3, EVENT_SCHEMA)
     got = [(r.position, r.column_name, r.data_type, r.row_count) for r in reports.audit(df).collect()]
     assert got[0] == (1, "event_time", "timestamp", 3) and got[-1] == (6, "event_value", "int", 3)
+
+
+def test_top_action_equals_rank_one_on_sample(spark, data_root):
+    from clickflow.plans import table
+    from clickflow.sources.tables import read_landed
+
+    landed = read_landed(spark, table(f"{data_root}/odd", "landed_events"))
+    top = {r.user_id: r.u_mp_ea for r in metrics.most_popular_action(landed).collect()}
+    first = {r.user_id: r.event_action for r in metrics.top_actions(landed, 1).collect()}
+    assert top == first
