@@ -4,7 +4,8 @@ A streaming aggregate keyed by ``user_id`` holds, in the checkpointed state
 store, each user's event count, action count, top action (``mode`` with the
 lowest action winning ties, so the result is repeatable) and latest event
 time. After every micro-batch the users it touched are emitted (update mode)
-and appended, tagged with the batch id, to a change log. The current state is
+and written to the change log under that batch's id; a replayed batch
+replaces its own partition instead of adding a copy. The current state is
 the latest change per user, read with one grouped ``max_by``. State survives
 restarts through the checkpoint, so counts continue rather than restart.
 """
@@ -38,7 +39,15 @@ def track_activity(landed_stream: DataFrame, changes: str, checkpoint: str, trig
     """Start the activity stream, appending updated users to ``changes``."""
 
     def each_batch(batch: DataFrame, batch_id: int) -> None:
-        batch.withColumn("batch_id", F.lit(batch_id).cast("long")).write.mode("append").parquet(changes)
+        # One partition per micro-batch, replaced if the batch is replayed
+        # after a failure, so the change log never holds a batch twice.
+        (
+            batch.withColumn("batch_id", F.lit(batch_id).cast("long"))
+            .write.mode("overwrite")
+            .option("partitionOverwriteMode", "dynamic")
+            .partitionBy("batch_id")
+            .parquet(changes)
+        )
 
     return (
         activity(landed_stream)
