@@ -8,15 +8,20 @@ import uuid
 from pyspark.sql import SparkSession
 
 # Settings every job relies on: UTC wall clock, adaptive execution (runtime
-# broadcast conversion, partition coalescing, skew-join splitting) and
+# broadcast conversion, partition coalescing, skew-join splitting),
 # microsecond Parquet timestamps, which keep min/max statistics usable for
-# row-group skipping.
+# row-group skipping, and RocksDB for streaming state, so per-user state is
+# kept off the JVM heap and checkpointed incrementally.
 RECOMMENDED_CONF = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
 
 
