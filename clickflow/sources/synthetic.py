@@ -1,7 +1,7 @@
 """Synthetic tracking events for load and invariant tests.
 
-Each field is drawn independently and uniformly from a small domain, as the
-original load generator does, but deterministically: the draw for row ``id``
+Each field is drawn independently and uniformly from a small domain, and
+deterministically: the draw for row ``id``
 and field ``f`` is the first 8 hex digits of ``md5('<seed>:<f>:<id>')``
 modulo the domain size. The result is therefore the same for any number of
 partitions, and ``spark.range`` spreads the work over the cluster.
@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from clickflow.functions.times import parse_as_of, to_micros
 from clickflow.schema import EVENT_COLUMNS
 
-# Field domains of the original load generator, in its order; None is NULL.
+# Field domains of the demo load, in their usual order; None is NULL.
 USER_IDS = [1, 2, 3, 4, 5, 6]
 APP_NAMES = ["product_1", "product_2", "product_3"]
 EVENT_ACTIONS = ["page_view", "button_click", "scroll", None]
