@@ -21,7 +21,9 @@ still written by many tasks.
 
 The result equals a full recompute with the same ``as_of``. When new events
 touch most buckets, the merge rewrites most of the snapshot; the bucket count
-sets that trade-off.
+sets that trade-off. Choose it so a bucket holds on the order of a gigabyte
+(tens of thousands of buckets for a snapshot of tens of terabytes); the
+default suits small snapshots.
 """
 
 from __future__ import annotations

@@ -26,11 +26,14 @@ RECOMMENDED_CONF = {
 
 
 def build_session(master: str | None = None, app_name: str = "clickflow", **conf: str) -> SparkSession:
-    """Create or reuse a session with :data:`RECOMMENDED_CONF` plus ``conf``."""
+    """Create or reuse a session with :data:`RECOMMENDED_CONF` plus ``conf``.
+
+    The web UI is off unless ``conf`` turns it on (``spark.ui.enabled``).
+    """
     builder = SparkSession.builder.appName(app_name)
     if master:
         builder = builder.master(master)
-    for key, value in {**RECOMMENDED_CONF, **conf}.items():
+    for key, value in {"spark.ui.enabled": "false", **RECOMMENDED_CONF, **conf}.items():
         builder = builder.config(key, value)
     return builder.getOrCreate()
 
