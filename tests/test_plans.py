@@ -49,3 +49,40 @@ def test_snapshot_writes_one_file_on_request_and_refuses_its_source(spark, tmp_p
     assert len([f for f in os.listdir(target) if f.endswith(".parquet")]) == 1
     with pytest.raises(ValueError):
         write_snapshot(df, target + "/inner", source=target)
+
+
+def test_hot_user_is_split_when_the_join_shuffles(spark, tmp_path):
+    from pyspark.sql import functions as F
+
+    from clickflow.sources.synthetic import generate
+
+    # One user holds a third of all rows; the rest spread over many users.
+    events = generate(spark, 120_000, seed=5).withColumn(
+        "user_id", F.when(F.col("event_value").isNull() | (F.col("event_value") == 37), F.lit(7)).otherwise(F.col("user_id") * 1000 + F.col("event_value"))
+    )
+    settings = {
+        "spark.sql.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.adaptive.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "1k",
+        "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "2",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "64k",
+        "spark.sql.adaptive.coalescePartitions.enabled": "false",
+    }
+    before = {k: spark.conf.get(k, None) for k in settings}
+    try:
+        for k, v in settings.items():
+            spark.conf.set(k, v)
+        out = enrich(events, "2026-02-02T00:00:00Z", metrics_path=str(tmp_path / "m"))
+        counts = out.select("user_id", "u_count")
+        result = counts.collect()
+        final = counts._jdf.queryExecution().executedPlan().toString()
+    finally:
+        for k, v in before.items():
+            if v is None:
+                spark.conf.unset(k)
+            else:
+                spark.conf.set(k, v)
+    assert "SortMergeJoin" in final and "skew=true" in final
+    hot = [r.u_count for r in result if r.user_id == 7]
+    assert len(hot) > 30_000 and set(hot) == {len(hot)}
+    assert len(result) == 120_000
