@@ -9,7 +9,6 @@ checks, enrichment) are fragments composed into the full queries.
 
 AS_OF = "TIMESTAMPTZ '2026-02-16 12:00:00+00'"
 TRAILING_START = "TIMESTAMPTZ '2026-02-16 09:00:00+00'"
-LATER_AS_OF = "TIMESTAMPTZ '2026-03-02 12:00:00+00'"
 
 # Event time cut to whole seconds at most as_of cut to seconds plus 3 hours.
 def _cumulative(as_of: str = AS_OF) -> str:
@@ -41,9 +40,13 @@ FROM ev LEFT JOIN counts ON ev.user_id = counts.user_id LEFT JOIN tops ON ev.use
 """
 
 
-ENRICH_EVENTS = _enriched("landed_events", _cumulative())
+def enrich_events_sql(as_of: str = AS_OF) -> str:
+    """The cumulative snapshot of landed_events for a DuckDB ``as_of`` literal."""
+    return _enriched("landed_events", _cumulative(as_of))
+
+
+ENRICH_EVENTS = enrich_events_sql()
 ENRICH_EVENTS_TRAILING = _enriched("landed_events", TRAILING)
-ENRICH_EVENTS_LATER = _enriched("landed_events", _cumulative(LATER_AS_OF))
 
 USER_COUNTS_CUMULATIVE = f"""
 SELECT user_id, CAST(count(*) AS BIGINT) AS u_count FROM landed_events
@@ -205,8 +208,6 @@ FROM ({_decoded("event_messages", "partition")})
 
 LAND_EVENTS = _DECODED_WITH_DATE
 
-LAND_EVENTS_RESTART = _DECODED_WITH_DATE
-
 LAND_TO_SNAPSHOT = _enriched(f"({_DECODED_WITH_DATE})", _cumulative())
 
 LATE_EVENT_COUNTS = f"""
@@ -339,7 +340,6 @@ FROM m LEFT JOIN tops USING (user_id)
 BY_JOB = {
     "enrich_events": ENRICH_EVENTS,
     "enrich_events_trailing": ENRICH_EVENTS_TRAILING,
-    "enrich_events_incremental": ENRICH_EVENTS_LATER,
     "user_counts_cumulative": USER_COUNTS_CUMULATIVE,
     "user_counts_trailing": USER_COUNTS_TRAILING,
     "action_counts": ACTION_COUNTS,
@@ -359,7 +359,6 @@ BY_JOB = {
     "encode_decode_roundtrip": ENCODE_DECODE_ROUNDTRIP,
     "late_event_counts": LATE_EVENT_COUNTS,
     "land_events": LAND_EVENTS,
-    "land_events_restart": LAND_EVENTS_RESTART,
     "land_to_snapshot": LAND_TO_SNAPSHOT,
     "validate_requests": VALIDATE_REQUESTS,
     "rejection_summary": REJECTION_SUMMARY,
