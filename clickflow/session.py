@@ -50,10 +50,15 @@ def shared_dir(spark: SparkSession) -> str:
     It is the folder named by ``spark.checkpoint.dir``. Only when the session
     names none (a laptop or a test) is a private folder created and set.
     """
-    sc = spark.sparkContext
-    base = sc.getConf().get("spark.checkpoint.dir", None)
-    if not base:
-        base = sc.getCheckpointDir()
+    try:
+        sc = spark.sparkContext
+    except Exception:
+        # Spark Connect sessions have no SparkContext; read the setting only.
+        sc = None
+    if sc is None:
+        base = spark.conf.get("spark.checkpoint.dir", None) or tempfile.mkdtemp(prefix="clickflow-")
+        return base.rstrip("/")
+    base = sc.getConf().get("spark.checkpoint.dir", None) or sc.getCheckpointDir()
     if not base:
         base = tempfile.mkdtemp(prefix="clickflow-")
         sc.setCheckpointDir(base)

@@ -99,7 +99,12 @@ def spread(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
     already has more partitions than that, and is returned unchanged, so no
     shuffle is added at scale.
     """
-    target = min_partitions or df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < target:
+    try:
+        target = min_partitions or df.sparkSession.sparkContext.defaultParallelism
+        partitions = df.rdd.getNumPartitions()
+    except Exception:
+        # Spark Connect exposes neither; leave the plan as it is.
+        return df
+    if partitions < target:
         return df.repartition(target)
     return df
