@@ -7,9 +7,9 @@ fraction omitted when the microsecond is zero.
 Decoding is Spark's ``from_json`` under the fixed event schema, which is
 permissive: unknown keys are ignored, key names match exactly (case matters),
 and a missing key or a wrongly typed value makes only that field NULL. Text
-that is not one JSON object gives a row of NULLs. Time text without a zone is
-read as UTC, text with ``Z`` or an offset is converted, and a JSON integer is
-epoch seconds.
+that is not one JSON object gives a row of NULLs. Time text must be a full
+date-time; without a zone it is UTC, with ``Z`` or an offset it is converted,
+and a JSON integer is epoch seconds. Other time values are NULL.
 """
 
 from __future__ import annotations
@@ -29,8 +29,13 @@ _ENCODE_OPTIONS = {
     "ignoreNullFields": "false",
 }
 
-# Reader options: zone-less time text is UTC, bad rows keep their good fields.
-_DECODE_OPTIONS = {"timeZone": "UTC", "mode": "PERMISSIVE"}
+# Reader options: bad rows keep their good fields; time text must be a full
+# date-time ('YYYY-MM-DD HH:MM:SS', T or space, optional fraction to the
+# microsecond, optional Z or +hh:mm) and is UTC without a zone. An explicit
+# pattern also turns off Spark's lenient fallback parser, which would accept
+# date-only or single-digit text.
+MESSAGE_TIME_FORMAT = "yyyy-MM-dd['T'][' ']HH:mm:ss[.SSSSSS][XXX]"
+_DECODE_OPTIONS = {"timeZone": "UTC", "mode": "PERMISSIVE", "timestampFormat": MESSAGE_TIME_FORMAT}
 
 
 def message_text(*fields: Column) -> Column:

@@ -169,6 +169,14 @@ def _text_instant(s: str) -> str:
     )
 
 
+# Message time text: a full date-time, fraction to the microsecond, Z or +hh:mm.
+_MESSAGE_TIME = r"'^\d{4}-\d{2}-\d{2}(T ?| )?\d{2}:\d{2}:\d{2}(\.\d{1,6})?(Z|[+-]\d{2}:\d{2})?$'"
+
+
+def _message_instant(s: str) -> str:
+    return f"CASE WHEN regexp_matches({s}, {_MESSAGE_TIME}) THEN {_text_instant(s)} END"
+
+
 def _decoded(source: str, keep: str) -> str:
     def str_field(k: str) -> str:
         return (
@@ -185,7 +193,7 @@ def _decoded(source: str, keep: str) -> str:
 
     time = (
         "CASE json_type(j, '$.event_time') "
-        f"WHEN 'VARCHAR' THEN {_text_instant(chr(39).join(['json_extract_string(j, ', '$.event_time', ')']))} "
+        f"WHEN 'VARCHAR' THEN {_message_instant(chr(39).join(['json_extract_string(j, ', '$.event_time', ')']))} "
         "WHEN 'UBIGINT' THEN to_timestamp(TRY_CAST(json_extract(j, '$.event_time') AS BIGINT)) "
         "WHEN 'BIGINT' THEN to_timestamp(TRY_CAST(json_extract(j, '$.event_time') AS BIGINT)) END AS event_time"
     )
@@ -237,7 +245,7 @@ WHERE txt IS NOT NULL AND txt <> '' AND (
   j IS NULL
   OR json_type(j, '$.event_time') IN ('BOOLEAN', 'ARRAY', 'OBJECT')
   OR (json_type(j, '$.event_time') = 'VARCHAR'
-      AND {_text_instant("json_extract_string(j, '$.event_time')")} IS NULL)
+      AND {_message_instant("json_extract_string(j, '$.event_time')")} IS NULL)
   OR {_FLAG_BAD_INT.format(k='user_id')}
   OR {_FLAG_BAD_INT.format(k='event_value')})
 """

@@ -55,6 +55,8 @@ def test_decode_permissive_rules(spark):
             '{"event_time": "2026-02-02T05:00:00-05:00", "User_Id": 4, "user_id": 3000000000, "extra": 1}',
             '{"event_time": 1770000000, "event_value": 1.5}',
             '{"event_time": "yesterday", "user_id": 5}',
+            '{"event_time": "2026-02-02", "user_id": 6}',
+            '{"event_time": "2026-2-2 1:02:03", "user_id": 6}',
             "[1, 2, 3]",
             "not json",
             "",
@@ -67,7 +69,8 @@ def test_decode_permissive_rules(spark):
     assert rows[1] == (utc(2026, 2, 2, 10, 0, 0), None, None, None, None, None)
     assert rows[2] == (utc(2026, 2, 2, 2, 40, 0), None, None, None, None, None)
     assert rows[3] == (None, 5, None, None, None, None)
-    assert all(r == (None,) * 6 for r in rows[4:])
+    assert rows[4] == rows[5] == (None, 6, None, None, None, None)
+    assert all(r == (None,) * 6 for r in rows[6:])
 
 
 def test_corrupt_flags(spark):
@@ -79,6 +82,7 @@ def test_corrupt_flags(spark):
         ("clean-nulls", '{"event_time": null, "user_id": null}'),
         ("bad-time-text", '{"event_time": "12/02/2026 10:00"}'),
         ("bad-time-bool", '{"event_time": true}'),
+        ("bad-time-date-only", '{"event_time": "2026-02-02"}'),
         ("bad-int-text", '{"user_id": "12"}'),
         ("bad-int-frac", '{"event_value": 1.5}'),
         ("bad-int-big", '{"user_id": 3000000000}'),
