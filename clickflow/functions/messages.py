@@ -57,17 +57,23 @@ def _decode_schema(keep_corrupt: bool) -> StructType:
     return StructType(EVENT_SCHEMA.fields + [StructField(CORRUPT_COLUMN, StringType(), True)])
 
 
+# Text that can hold one complete JSON object ends with its closing brace;
+# the JSON reader alone would accept an object followed by other text.
+_ENDS_AS_OBJECT = r"\}\s*$"
+
+
 def parsed_event(text: Column, keep_corrupt: bool = False) -> Column:
     """A struct of the six typed fields parsed from JSON ``text``.
 
     With ``keep_corrupt`` the struct also has ``_corrupt_record``: the whole
     text when it is not one JSON object or when a known key holds a value its
-    field cannot take.
+    field cannot take. Text with anything after the object is not parsed.
     """
     options = dict(_DECODE_OPTIONS)
     if keep_corrupt:
         options["columnNameOfCorruptRecord"] = CORRUPT_COLUMN
-    return F.from_json(text, _decode_schema(keep_corrupt), options)
+    parsed = F.from_json(text, _decode_schema(keep_corrupt), options)
+    return F.when(text.rlike(_ENDS_AS_OBJECT), parsed)
 
 
 def decode(df: DataFrame, value: str = "value", keep: tuple[str, ...] = (), keep_corrupt: bool = False) -> DataFrame:
@@ -92,6 +98,8 @@ def corrupt_messages(df: DataFrame, value: str = "value", keep: tuple[str, ...]
     are clean; so is any JSON value in a string field.
     """
     decoded = decode(df, value=value, keep=(*keep, value), keep_corrupt=True)
-    return decoded.where(F.col(CORRUPT_COLUMN).isNotNull()).select(
-        *keep, F.col(value).cast("string").alias("value")
+    text = F.col(value).cast("string")
+    not_an_object = (text != F.lit("")) & ~text.rlike(_ENDS_AS_OBJECT)
+    return decoded.where(F.col(CORRUPT_COLUMN).isNotNull() | not_an_object).select(
+        *keep, text.alias("value")
     )

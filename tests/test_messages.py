@@ -57,6 +57,8 @@ def test_decode_permissive_rules(spark):
             '{"event_time": "yesterday", "user_id": 5}',
             '{"event_time": "2026-02-02", "user_id": 6}',
             '{"event_time": "2026-2-2 1:02:03", "user_id": 6}',
+            '{"user_id": 7} trailing',
+            "   ",
             "[1, 2, 3]",
             "not json",
             "",
@@ -83,6 +85,8 @@ def test_corrupt_flags(spark):
         ("bad-time-text", '{"event_time": "12/02/2026 10:00"}'),
         ("bad-time-bool", '{"event_time": true}'),
         ("bad-time-date-only", '{"event_time": "2026-02-02"}'),
+        ("bad-trailing-text", '{"user_id": 7} trailing'),
+        ("bad-blank", "   "),
         ("bad-int-text", '{"user_id": "12"}'),
         ("bad-int-frac", '{"event_value": 1.5}'),
         ("bad-int-big", '{"user_id": 3000000000}'),
