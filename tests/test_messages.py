@@ -1,4 +1,7 @@
-"""Message encoding and decoding on hand-built rows, odd ones included."""
+"""Message encoding and decoding on hand-built rows, odd ones included.
+
+All rows and message texts here, damaged ones included, are made up for the tests.
+"""
 
 import datetime as dt
 import json
