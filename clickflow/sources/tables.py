@@ -69,6 +69,11 @@ def write_snapshot(df: DataFrame, target: str, num_files: int | None = None, sou
     by a shuffle, so the work before the write stays parallel. Without it each
     task writes its own file. A ``source`` that overlaps ``target`` is refused,
     because the overwrite would delete the input it is reading.
+
+    The overwrite is not atomic: while it runs, and after a failed run,
+    readers of ``target`` see an empty or partial snapshot. Where readers must
+    never see that, write each run to a new path and point readers at it once
+    the write has succeeded (the incremental merge replaces buckets instead).
     """
     if source is not None and paths_overlap(source, target):
         raise ValueError(f"snapshot target {target!r} overlaps its source {source!r}")
