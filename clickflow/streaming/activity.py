@@ -5,7 +5,8 @@ store, each user's event count, action count, top action (``mode`` with the
 lowest action winning ties, so the result is repeatable) and latest event
 time. After every micro-batch the users it touched are emitted (update mode)
 and written to the change log under that batch's id; a replayed batch
-replaces its own partition instead of adding a copy. The current state is
+replaces its own partition instead of adding a copy. A periodic
+:func:`compact_activity` keeps reads of the current state bounded. The current state is
 the latest change per user, read with one grouped ``max_by``. State survives
 restarts through the checkpoint, so counts continue rather than restart.
 """
@@ -59,10 +60,40 @@ def track_activity(landed_stream: DataFrame, changes: str, checkpoint: str, trig
     )
 
 
-def current_activity(spark: SparkSession, changes: str) -> DataFrame:
-    """The latest state of every user from the change log."""
-    log = spark.read.parquet(changes)
+def _latest(log: DataFrame) -> DataFrame:
+    """The latest change per user, with the batch it came from."""
     latest = log.groupBy("user_id").agg(
-        F.max_by(F.struct(*ACTIVITY_COLUMNS[1:]), F.col("batch_id")).alias("s")
+        F.max_by(F.struct(*ACTIVITY_COLUMNS[1:], "batch_id"), F.col("batch_id")).alias("s")
     )
-    return latest.select("user_id", *[F.col(f"s.{c}").alias(c) for c in ACTIVITY_COLUMNS[1:]])
+    return latest.select("user_id", *[F.col(f"s.{c}").alias(c) for c in [*ACTIVITY_COLUMNS[1:], "batch_id"]])
+
+
+def _log_since_base(spark: SparkSession, changes: str, base: str | None) -> DataFrame:
+    log = spark.read.parquet(changes).select(*ACTIVITY_COLUMNS, "batch_id")
+    if base is None:
+        return log
+    compacted = spark.read.parquet(base)
+    upto = compacted.agg(F.max("batch_id")).first()[0]
+    if upto is None:
+        return log
+    # batch_id is the change log's partition column, so older batches are not read.
+    return log.where(F.col("batch_id") > F.lit(upto)).unionByName(compacted.select(*ACTIVITY_COLUMNS, "batch_id"))
+
+
+def current_activity(spark: SparkSession, changes: str, base: str | None = None) -> DataFrame:
+    """The latest state of every user.
+
+    With ``base`` (written by :func:`compact_activity`) only the change-log
+    partitions after the base's last batch are read, so the read stays bounded
+    by the number of users plus recent changes, however long the stream runs.
+    """
+    return _latest(_log_since_base(spark, changes, base)).select(*ACTIVITY_COLUMNS)
+
+
+def compact_activity(spark: SparkSession, changes: str, target: str, base: str | None = None) -> None:
+    """Write the current state, with each user's last batch id, to ``target``.
+
+    ``target`` must be a new path; it then serves as ``base`` for later reads
+    and compactions. Nothing is deleted from the change log.
+    """
+    _latest(_log_since_base(spark, changes, base)).write.mode("errorifexists").parquet(target)
