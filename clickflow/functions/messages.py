@@ -62,6 +62,15 @@ def _decode_schema(keep_corrupt: bool) -> StructType:
 _ENDS_AS_OBJECT = r"\}\s*$"
 
 
+def ends_as_object(text: Column) -> Column:
+    """True when ``text`` ends with ``}`` (trailing JSON whitespace allowed).
+
+    The plain last-byte test settles almost every row; the regular
+    expression only runs for the rest.
+    """
+    return F.endswith(text, F.lit("}")) | text.rlike(_ENDS_AS_OBJECT)
+
+
 def parsed_event(text: Column, keep_corrupt: bool = False) -> Column:
     """A struct of the six typed fields parsed from JSON ``text``.
 
@@ -73,7 +82,7 @@ def parsed_event(text: Column, keep_corrupt: bool = False) -> Column:
     if keep_corrupt:
         options["columnNameOfCorruptRecord"] = CORRUPT_COLUMN
     parsed = F.from_json(text, _decode_schema(keep_corrupt), options)
-    return F.when(text.rlike(_ENDS_AS_OBJECT), parsed)
+    return F.when(ends_as_object(text), parsed)
 
 
 def decode(df: DataFrame, value: str = "value", keep: tuple[str, ...] = (), keep_corrupt: bool = False) -> DataFrame:
@@ -99,7 +108,7 @@ def corrupt_messages(df: DataFrame, value: str = "value", keep: tuple[str, ...]
     """
     decoded = decode(df, value=value, keep=(*keep, value), keep_corrupt=True)
     text = F.col(value).cast("string")
-    not_an_object = (text != F.lit("")) & ~text.rlike(_ENDS_AS_OBJECT)
+    not_an_object = (text != F.lit("")) & ~ends_as_object(text)
     return decoded.where(F.col(CORRUPT_COLUMN).isNotNull() | not_an_object).select(
         *keep, text.alias("value")
     )
