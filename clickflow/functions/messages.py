@@ -18,6 +18,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
+from clickflow.functions.times import FIRST_MICROS, LAST_MICROS
 from clickflow.schema import EVENT_COLUMNS, EVENT_SCHEMA
 
 CORRUPT_COLUMN = "_corrupt_record"
@@ -85,6 +86,16 @@ def parsed_event(text: Column, keep_corrupt: bool = False) -> Column:
     return F.when(ends_as_object(text), parsed)
 
 
+def _nameable(ts: Column) -> Column:
+    """``ts`` when it lies in years 0001-9999, else NULL.
+
+    An epoch integer too large for microseconds wraps around in the JSON
+    reader; most such values land outside this range and are dropped here.
+    """
+    micros = F.unix_micros(ts)
+    return F.when(micros.between(F.lit(FIRST_MICROS), F.lit(LAST_MICROS)), ts)
+
+
 def decode(df: DataFrame, value: str = "value", keep: tuple[str, ...] = (), keep_corrupt: bool = False) -> DataFrame:
     """Decode the message in column ``value`` into the six event columns.
 
@@ -94,7 +105,10 @@ def decode(df: DataFrame, value: str = "value", keep: tuple[str, ...] = (), keep
     """
     text = F.col(value).cast("string")
     parsed = df.select(*keep, parsed_event(text, keep_corrupt).alias("_event"))
-    fields = [F.col(f"_event.{c}").alias(c) for c in EVENT_COLUMNS]
+    fields = [
+        (_nameable(F.col(f"_event.{c}")) if c == "event_time" else F.col(f"_event.{c}")).alias(c)
+        for c in EVENT_COLUMNS
+    ]
     if keep_corrupt:
         fields.append(F.col(f"_event.{CORRUPT_COLUMN}").alias(CORRUPT_COLUMN))
     return parsed.select(*keep, *fields)

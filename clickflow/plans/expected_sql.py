@@ -177,6 +177,12 @@ def _message_instant(s: str) -> str:
     return f"CASE WHEN regexp_matches({s}, {_MESSAGE_TIME}) THEN {_text_instant(s)} END"
 
 
+def _epoch(j: str) -> str:
+    """Epoch seconds of an integer event_time, NULL outside years 0001-9999."""
+    n = f"TRY_CAST(json_extract({j}, '$.event_time') AS BIGINT)"
+    return f"CASE WHEN {n} BETWEEN -62135596800 AND 253402300799 THEN to_timestamp({n}) END"
+
+
 def _decoded(source: str, keep: str) -> str:
     def str_field(k: str) -> str:
         return (
@@ -194,8 +200,7 @@ def _decoded(source: str, keep: str) -> str:
     time = (
         "CASE json_type(j, '$.event_time') "
         f"WHEN 'VARCHAR' THEN {_message_instant(chr(39).join(['json_extract_string(j, ', '$.event_time', ')']))} "
-        "WHEN 'UBIGINT' THEN to_timestamp(TRY_CAST(json_extract(j, '$.event_time') AS BIGINT)) "
-        "WHEN 'BIGINT' THEN to_timestamp(TRY_CAST(json_extract(j, '$.event_time') AS BIGINT)) END AS event_time"
+        f"WHEN 'UBIGINT' THEN {_epoch('j')} WHEN 'BIGINT' THEN {_epoch('j')} END AS event_time"
     )
     return f"""
 SELECT {keep}, {time}, {int_field('user_id')}, {str_field('app_name')}, {str_field('event_action')},
@@ -274,14 +279,20 @@ def _req_str(k: str) -> str:
     )
 
 
-_REQ_TIME_TEXT = "json_extract_string(p, '$.event_time')"
+_REQ_TIME_TEXT = (
+    r"regexp_replace(json_extract_string(p, '$.event_time'), "
+    r"'^(\d{4}-\d{2}-\d{2}[T ]\d{2}:\d{2})($|Z|[+-])', '\1:00\2')"
+)
 _REQ_TIME = (
     "CASE WHEN json_type(p, '$.event_time') = 'VARCHAR' AND regexp_matches("
     + _REQ_TIME_TEXT + ", " + _ISO + ") THEN "
     + _text_instant(_REQ_TIME_TEXT)
-    + " WHEN json_type(p, '$.event_time') IN ('UBIGINT', 'BIGINT', 'DOUBLE') THEN "
-    "make_timestamptz(CAST(round(CAST(json_extract(p, '$.event_time') AS DOUBLE) * 1000000) AS BIGINT)) END"
+    + " WHEN json_type(p, '$.event_time') IN ('UBIGINT', 'BIGINT', 'DOUBLE', 'HUGEINT') THEN "
+    "CASE WHEN TRY_CAST(json_extract(p, '$.event_time') AS DOUBLE) * 1000000 "
+    "BETWEEN -62135596800000000 AND 253402300799999999 THEN "
+    "make_timestamptz(CAST(round(TRY_CAST(json_extract(p, '$.event_time') AS DOUBLE) * 1000000) AS BIGINT)) END END"
 )
+_REQ_TIME_NUMBER = "json_type(p, '$.event_time') IN ('UBIGINT', 'BIGINT', 'DOUBLE', 'HUGEINT')"
 
 
 def _present(k: str) -> str:
@@ -291,7 +302,8 @@ def _present(k: str) -> str:
 _CHECKED = f"""
 SELECT request_id, received_at, p,
   CASE WHEN p IS NULL THEN ['malformed_json'] ELSE list_filter([
-    CASE WHEN {_present('event_time')} AND ({_REQ_TIME}) IS NULL THEN 'invalid:event_time' END,
+    CASE WHEN {_present('event_time')} AND NOT {_REQ_TIME_NUMBER} AND ({_REQ_TIME}) IS NULL
+         THEN 'invalid:event_time' END,
     CASE WHEN NOT {_present('user_id')} THEN 'missing:user_id'
          WHEN ({_req_int('user_id')}) IS NULL THEN 'invalid:user_id' END,
     CASE WHEN NOT {_present('app_name')} THEN 'missing:app_name'
