@@ -6,8 +6,8 @@ so the unit of update is the user. The snapshot is laid out in user buckets
 merge:
 
 1. finds the users and buckets the new events touch;
-2. reads only those bucket directories (the semi-join on the partition column
-   becomes a dynamic partition-pruning filter);
+2. reads only those bucket directories (the touched bucket ids, at most the
+   bucket count, become a partition filter);
 3. recomputes both metrics for the touched users from their old rows plus
    the new ones, and keeps every other row of those buckets unchanged;
 4. stages the new bucket contents in the shared work folder, then replaces
@@ -65,8 +65,10 @@ def merged_buckets(snapshot: DataFrame, new_events: DataFrame, as_of, hours: flo
     """New contents of every bucket the new events touch (with the bucket column)."""
     new_events = new_events.select(*EVENT_COLUMNS).withColumn(BUCKET, user_bucket(buckets))
     touched_users = new_events.where(F.col("user_id").isNotNull()).select("user_id").distinct()
-    touched_buckets = new_events.select(BUCKET).distinct()
-    old = snapshot.join(touched_buckets, BUCKET, "left_semi")
+    # At most ``buckets`` ids: a bounded list, used as a partition filter so
+    # only the touched bucket directories are listed and read.
+    touched_buckets = [row[0] for row in new_events.select(BUCKET).distinct().collect()]
+    old = snapshot.where(F.col(BUCKET).isin(touched_buckets))
     old_of_touched = old.join(touched_users, "user_id", "left_semi")
     events = old_of_touched.select(*EVENT_COLUMNS).unionByName(new_events.select(*EVENT_COLUMNS))
     recomputed = attach(events, per_user_metrics(events, as_of, hours).select("user_id", "u_count", "u_mp_ea"))
