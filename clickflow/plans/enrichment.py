@@ -3,10 +3,12 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from clickflow.operators import metrics, reports
 from clickflow.operators.enrich import enrich, per_user_metrics
-from clickflow.operators.horizon import horizon
+from clickflow.functions.times import hours_from
+from clickflow.operators.horizon import horizon, within_horizon
 from clickflow.plans import DEFAULT_AS_OF, DEFAULT_HOURS, table
 from clickflow.session import work_path
 from clickflow.sources.tables import read_landed, read_snapshot, write_snapshot
@@ -90,6 +92,18 @@ def user_counts_trailing(spark: SparkSession, tables_dir: str) -> DataFrame:
     return metrics.event_counts(landed, horizon(DEFAULT_AS_OF, "trailing", DEFAULT_HOURS))
 
 
+def hour_offsets(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every landed row's signed hours from the default as_of, on whole seconds."""
+    landed = read_landed(spark, table(tables_dir, "landed_events"))
+    return landed.select("event_time", "user_id", hours_from(F.col("event_time"), DEFAULT_AS_OF).alias("hours_from_as_of"))
+
+
+def horizon_filter(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The landed rows the cumulative count takes in at the default as_of."""
+    landed = read_landed(spark, table(tables_dir, "landed_events"))
+    return within_horizon(landed, DEFAULT_AS_OF, "cumulative", DEFAULT_HOURS)
+
+
 def action_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Frequency of each (user, action) over all history."""
     return metrics.action_counts(read_landed(spark, table(tables_dir, "landed_events")))

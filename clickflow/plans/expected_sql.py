@@ -58,6 +58,16 @@ SELECT user_id, CAST(count(*) AS BIGINT) AS u_count FROM landed_events
 WHERE {TRAILING} GROUP BY user_id
 """
 
+HOUR_OFFSETS = f"""
+SELECT event_time, user_id,
+       (floor(epoch_us(event_time) / 1000000.0) - epoch_us({AS_OF}) // 1000000) / 3600.0 AS hours_from_as_of
+FROM landed_events
+"""
+
+HORIZON_FILTER = f"""
+SELECT * FROM landed_events WHERE event_time IS NOT NULL AND {_cumulative()}
+"""
+
 ACTION_COUNTS = """
 SELECT user_id, event_action, CAST(count(event_action) AS BIGINT) AS event_count
 FROM landed_events GROUP BY user_id, event_action
@@ -362,6 +372,8 @@ BY_JOB = {
     "enrich_events_trailing": ENRICH_EVENTS_TRAILING,
     "user_counts_cumulative": USER_COUNTS_CUMULATIVE,
     "user_counts_trailing": USER_COUNTS_TRAILING,
+    "hour_offsets": HOUR_OFFSETS,
+    "horizon_filter": HORIZON_FILTER,
     "action_counts": ACTION_COUNTS,
     "action_ranks": ACTION_RANKS,
     "top_k_actions": TOP_K_ACTIONS,
