@@ -86,3 +86,16 @@ def test_hot_user_is_split_when_the_join_shuffles(spark, tmp_path):
     hot = [r.u_count for r in result if r.user_id == 7]
     assert len(hot) > 30_000 and set(hot) == {len(hot)}
     assert len(result) == 120_000
+
+
+def test_cached_source_gives_the_same_snapshot(spark, tmp_path, landed_path):
+    from collections import Counter
+
+    from clickflow.plans.enrichment import run_enrichment
+
+    plain = run_enrichment(spark, landed_path, str(tmp_path / "plain"), num_files=1)
+    cached = run_enrichment(spark, landed_path, str(tmp_path / "cached"), cache_source=True)
+    assert Counter(map(tuple, plain.collect())) == Counter(map(tuple, cached.collect()))
+    assert len([f for f in os.listdir(tmp_path / "plain") if f.endswith(".parquet")]) == 1
+    # The cached scan is released once the snapshot is written.
+    assert spark.sparkContext._jsc.getPersistentRDDs().isEmpty()
