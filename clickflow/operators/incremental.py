@@ -33,6 +33,7 @@ from pyspark.sql import functions as F
 
 from clickflow.operators.enrich import attach, per_user_metrics
 from clickflow.schema import ENRICHED_COLUMNS, EVENT_COLUMNS
+from clickflow.session import use_micros_timestamps
 
 BUCKET = "user_bucket"
 DEFAULT_BUCKETS = 64
@@ -45,6 +46,7 @@ def user_bucket(buckets: int = DEFAULT_BUCKETS) -> F.Column:
 
 def write_bucketed(snapshot: DataFrame, target: str, buckets: int = DEFAULT_BUCKETS) -> None:
     """Write a snapshot in the user-bucket layout, replacing ``target``."""
+    use_micros_timestamps(snapshot.sparkSession)
     (
         snapshot.select(*ENRICHED_COLUMNS)
         .withColumn(BUCKET, user_bucket(buckets))

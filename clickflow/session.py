@@ -44,6 +44,17 @@ def apply_recommended(spark: SparkSession) -> None:
         spark.conf.set(key, value)
 
 
+def use_micros_timestamps(spark: SparkSession) -> None:
+    """Make Parquet writes store timestamps as TIMESTAMP_MICROS.
+
+    The INT96 encoding keeps no usable min/max statistics, so readers could
+    not skip row groups on ``event_time``. Jobs that write tables call this;
+    it changes only that one session setting.
+    """
+    if spark.conf.get("spark.sql.parquet.outputTimestampType", "INT96") == "INT96":
+        spark.conf.set("spark.sql.parquet.outputTimestampType", "TIMESTAMP_MICROS")
+
+
 def shared_dir(spark: SparkSession) -> str:
     """The cluster-wide folder for intermediate tables and stream checkpoints.
 

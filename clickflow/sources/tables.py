@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clickflow.schema import ENRICHED_SCHEMA, LANDED_SCHEMA, MESSAGE_SCHEMA, REQUEST_SCHEMA
+from clickflow.session import use_micros_timestamps
 
 
 def _as_date(value) -> dt.date | None:
@@ -77,6 +78,7 @@ def write_snapshot(df: DataFrame, target: str, num_files: int | None = None, sou
     """
     if source is not None and paths_overlap(source, target):
         raise ValueError(f"snapshot target {target!r} overlaps its source {source!r}")
+    use_micros_timestamps(df.sparkSession)
     out = df.repartition(num_files) if num_files else df
     out.write.mode("overwrite").option("compression", "snappy").parquet(target)
 

@@ -99,3 +99,18 @@ def test_cached_source_gives_the_same_snapshot(spark, tmp_path, landed_path):
     assert len([f for f in os.listdir(tmp_path / "plain") if f.endswith(".parquet")]) == 1
     # The cached scan is released once the snapshot is written.
     assert spark.sparkContext._jsc.getPersistentRDDs().isEmpty()
+
+
+def test_written_tables_keep_timestamp_statistics(spark, tmp_path, landed_path):
+    import pyarrow.parquet as pq
+
+    previous = spark.conf.get("spark.sql.parquet.outputTimestampType")
+    spark.conf.set("spark.sql.parquet.outputTimestampType", "INT96")
+    try:
+        target = str(tmp_path / "snap")
+        write_snapshot(read_landed(spark, landed_path), target, num_files=1)
+    finally:
+        spark.conf.set("spark.sql.parquet.outputTimestampType", previous)
+    (name,) = [f for f in os.listdir(target) if f.endswith(".parquet")]
+    column = pq.ParquetFile(f"{target}/{name}").schema.column(0)
+    assert column.name == "event_time" and column.physical_type == "INT64"
