@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from clickflow.llm import credentials, mixing, overlap, personal_data, quality, token_files, warc
+from clickflow.llm import bitslices, credentials, mixing, overlap, personal_data, quality, similarity, token_files, warc
 
 
 def table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
@@ -113,3 +113,14 @@ def archived_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
         "record_type",
         warc.page_id_of(F.col("refers_to"), kind).alias("refers_to"),
     )
+
+
+def nearest_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The five vectors closest to every fiftieth one, by the inner product of their quantised components."""
+    vectors = table(spark, tables_dir, "embeddings")
+    return bitslices.search(vectors, vectors.where("vec_id % 50 = 0"), k=5)
+
+
+def similar_components(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Groups of documents that share at least 80 % of their five-word shingles."""
+    return similarity.similar_documents(table(spark, tables_dir, "documents"))
