@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from clickflow.llm import bitslices, credentials, mixing, overlap, personal_data, quality, similarity, token_files, warc
+from clickflow.llm import bitslices, credentials, hidden_markov, mixing, overlap, personal_data, quality, similarity, token_files, warc
 
 
 def table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
@@ -68,7 +68,7 @@ def source_mix(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
-def _quality_model(spark: SparkSession, documents: DataFrame, tables_dir: str) -> quality.RuleModel:
+def quality_model(spark: SparkSession, documents: DataFrame, tables_dir: str) -> quality.RuleModel:
     """Rules learned from three quarters of the labels; the rest is held out."""
     labels = table(spark, tables_dir, "labels")
     return quality.learn_quality(documents, labels.where(crc32_of_id() % 4 != 2))
@@ -77,7 +77,7 @@ def _quality_model(spark: SparkSession, documents: DataFrame, tables_dir: str) -
 def quality_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The quality of every document, learned from the labels."""
     documents = table(spark, tables_dir, "documents")
-    model = _quality_model(spark, documents, tables_dir)
+    model = quality_model(spark, documents, tables_dir)
     return quality.score_quality(documents, model, ["doc_id"]).select(
         "row.doc_id",
         (crc32_of_id("row.doc_id") % 4 == 2).alias("held_out"),
@@ -91,10 +91,9 @@ def tokenizer_path() -> str:
     return os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
 
 
-def token_checksums(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Writes the token ids of all documents and returns each one's place and checksum, read from the files."""
-    index = token_files.write_tokens(table(spark, tables_dir, "documents"), tokenizer_path())
-    return token_files.read_tokens(index).select(
+def written_tokens(documents: DataFrame) -> DataFrame:
+    """Writes the token ids of ``documents`` and returns each one's place and checksum, read from the files."""
+    return token_files.read_tokens(token_files.write_tokens(documents, tokenizer_path())).select(
         "doc_id",
         "start",
         (F.octet_length("tokens") / 4).cast("long").alias("n_tokens"),
@@ -102,6 +101,11 @@ def token_checksums(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
+def token_checksums(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The place and checksum of every document in token files of the whole table."""
+    return written_tokens(table(spark, tables_dir, "documents"))
+
+
 def archived_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Writes every page to web archives and returns what their records say."""
     pages = table(spark, tables_dir, "pages")
@@ -124,3 +128,12 @@ def nearest_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
 def similar_components(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Groups of documents that share at least 80 % of their five-word shingles."""
     return similarity.similar_documents(table(spark, tables_dir, "documents"))
+
+
+def text_likelihoods(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How likely each text is in a language model of six sevenths of the documents."""
+    held_out = crc32_of_id() % 7 == 2
+    scored = hidden_markov.score_texts(table(spark, tables_dir, "documents"), ~held_out)
+    return scored.select(
+        "doc_id", held_out.alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score"
+    )

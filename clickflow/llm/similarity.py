@@ -25,6 +25,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from clickflow.llm.components import connected_components
+from clickflow.llm.hashing import WordHasher, mixed
 from clickflow.session import work_path
 
 WORDS = 5  # in a shingle
@@ -35,54 +36,22 @@ CHUNK_BYTES, CHUNK_ROWS = 4 << 20, 60_000
 # Members of a family that are searched in one task, and documents they are searched for.
 MEMBERS, SOUGHT = 4000, 1000
 
-_RANDOM = np.random.default_rng(20_11).integers(0, 2**64, 258, dtype=np.uint64)
-_LETTER = np.where((np.arange(256) >= 65) & (np.arange(256) <= 90), np.roll(_RANDOM[:256], -32), _RANDOM[:256])
-_BASE, _STEP = _RANDOM[256] | np.uint64(5), _RANDOM[257] | np.uint64(1)
-_BASE_INVERSE = np.uint64(pow(int(_BASE), -1, 2**64))
-_SPACE = np.isin(np.arange(256), [9, 10, 11, 12, 13, 32])
+_STEP = np.uint64(0x9E3779B97F4A7C15)
 
 
-def _powers(base: np.uint64, n: int) -> np.ndarray:
-    out = np.full(n, base, np.uint64)
-    out[:1] = 1
-    return np.cumprod(out, dtype=np.uint64)
+def shingles_of(text: bytes, words: int, hasher: WordHasher) -> np.ndarray:
+    """The distinct ``words``-word shingles of a UTF-8 text as sorted 64-bit hashes.
 
-
-class Shingles:
-    """Hashes the word shingles of texts; keeps the powers that it needs again."""
-
-    def __init__(self, words: int):
-        self.words = words
-        self.up = self.down = np.zeros(0, np.uint64)
-
-    def of(self, text: bytes) -> np.ndarray:
-        """The distinct shingles of a UTF-8 text as sorted 64-bit hashes.
-
-        Words are what white space separates, with A-Z as a-z. A text of fewer
-        words is one shingle, a text without words has none. All texts' words
-        are hashed at once, as polynomials over their bytes.
-        """
-        data = np.frombuffer(text, np.uint8)
-        edge = np.flatnonzero(np.diff(_SPACE[data], prepend=True, append=True))
-        if not len(edge):
-            return np.zeros(0, np.uint64)
-        if len(data) > len(self.up):
-            n = max(len(data), 1 << 16)
-            self.up, self.down = _powers(_BASE, n), _powers(_BASE_INVERSE, n)
-        total = np.concatenate((np.zeros(1, np.uint64), np.cumsum(_LETTER[data] * self.up[: len(data)], dtype=np.uint64)))
-        start, end = edge[::2], edge[1::2]
-        word = _mixed((total[end] - total[start]) * self.down[start])
-        n = min(self.words, len(word))
-        out = np.full(len(word) - n + 1, n, np.uint64)
-        for k in range(n):
-            out = out * _STEP + word[k : len(word) - n + 1 + k]
-        return np.unique(_mixed(out))
-
-
-def _mixed(x: np.ndarray) -> np.ndarray:
-    x = (x ^ (x >> np.uint64(30))) * np.uint64(0xBF58476D1CE4E5B9)
-    x = (x ^ (x >> np.uint64(27))) * np.uint64(0x94D049BB133111EB)
-    return x ^ (x >> np.uint64(31))
+    A text of fewer words is one shingle, a text without words has none.
+    """
+    word, _, _ = hasher.words(np.frombuffer(text, np.uint8))
+    if not len(word):
+        return word
+    n = min(words, len(word))
+    out = np.full(len(word) - n + 1, n, np.uint64)
+    for k in range(n):
+        out = out * _STEP + word[k : len(word) - n + 1 + k]
+    return np.unique(mixed(out))
 
 
 def pack48(hashes: np.ndarray) -> bytes:
@@ -169,13 +138,13 @@ def shingle_sets(documents: DataFrame, id_col: str, text_col: str, words: int, p
             )
 
     def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        shingles, chunk, ids, sets, size, kind = Shingles(words), TaskContext.get().partitionId() << 32, [], [], 0, None
+        hasher, chunk, ids, sets, size, kind = WordHasher(), TaskContext.get().partitionId() << 32, [], [], 0, None
         for batch in batches:
             kind = batch.column(0).type
             for id_, text in zip(batch.column(0), batch.column(1)):
                 text = text.as_py()
                 ids.append(id_.as_py())
-                sets.append(shingles.of(text))
+                sets.append(shingles_of(text, words, hasher))
                 size += len(text)
                 if size > CHUNK_BYTES or len(ids) >= CHUNK_ROWS:
                     yield from chunk_rows(chunk, ids, kind, sets)
