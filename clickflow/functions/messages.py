@@ -7,18 +7,18 @@ fraction omitted when the microsecond is zero.
 Decoding is Spark's ``from_json`` under the fixed event schema, which is
 permissive: unknown keys are ignored, key names match exactly (case matters),
 and a missing key or a wrongly typed value makes only that field NULL. Text
-that is not one JSON object gives a row of NULLs. Time text must be a full
-date-time; without a zone it is UTC, with ``Z`` or an offset it is converted,
-and a JSON integer is epoch seconds. Other time values are NULL.
+that is not one JSON object gives a row of NULLs. Time text must be ISO-8601
+date and time; without a zone it is UTC, with ``Z`` or an offset it is
+converted, and a JSON integer is epoch seconds. Other time values are NULL.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructField, StructType
+from pyspark.sql.types import StringType, StructField, StructType, VariantType
 
-from clickflow.functions.times import FIRST_MICROS, LAST_MICROS
+from clickflow.functions.times import epoch_seconds_instant, iso_text_instant
 from clickflow.schema import EVENT_COLUMNS, EVENT_SCHEMA
 
 CORRUPT_COLUMN = "_corrupt_record"
@@ -30,13 +30,7 @@ _ENCODE_OPTIONS = {
     "ignoreNullFields": "false",
 }
 
-# Reader options: bad rows keep their good fields; time text must be a full
-# date-time ('YYYY-MM-DD HH:MM:SS', T or space, optional fraction to the
-# microsecond, optional Z or +hh:mm) and is UTC without a zone. An explicit
-# pattern also turns off Spark's lenient fallback parser, which would accept
-# date-only or single-digit text.
-MESSAGE_TIME_FORMAT = "yyyy-MM-dd['T'][' ']HH:mm:ss[.SSSSSS][XXX]"
-_DECODE_OPTIONS = {"timeZone": "UTC", "mode": "PERMISSIVE", "timestampFormat": MESSAGE_TIME_FORMAT}
+_DECODE_OPTIONS = {"mode": "PERMISSIVE"}
 
 
 def message_text(*fields: Column) -> Column:
@@ -53,47 +47,27 @@ def encode(df: DataFrame, column: str = "message") -> DataFrame:
 
 
 def _decode_schema(keep_corrupt: bool) -> StructType:
-    if not keep_corrupt:
-        return EVENT_SCHEMA
-    return StructType(EVENT_SCHEMA.fields + [StructField(CORRUPT_COLUMN, StringType(), True)])
+    """The event fields as read: event_time keeps whatever JSON value it holds."""
+    fields = [StructField(f.name, VariantType()) if f.name == "event_time" else f for f in EVENT_SCHEMA.fields]
+    return StructType([*fields, StructField(CORRUPT_COLUMN, StringType(), True)] if keep_corrupt else fields)
 
 
-# Text that can hold one complete JSON object ends with its closing brace;
-# the JSON reader alone would accept an object followed by other text.
-_ENDS_AS_OBJECT = r"\}\s*$"
+def is_one_object(text: Column) -> Column:
+    """True when ``text`` is a single JSON object, with nothing before or after it.
 
-
-def ends_as_object(text: Column) -> Column:
-    """True when ``text`` ends with ``}`` (trailing JSON whitespace allowed).
-
-    The plain last-byte test settles almost every row; the regular
-    expression only runs for the rest.
-    """
-    return F.endswith(text, F.lit("}")) | text.rlike(_ENDS_AS_OBJECT)
-
-
-def parsed_event(text: Column, keep_corrupt: bool = False) -> Column:
-    """A struct of the six typed fields parsed from JSON ``text``.
-
-    With ``keep_corrupt`` the struct also has ``_corrupt_record``: the whole
-    text when it is not one JSON object or when a known key holds a value its
-    field cannot take. Text with anything after the object is not parsed.
+    The JSON reader stops at the end of the first value, so the text is also
+    read as the first of two items of an array: more text after the object
+    makes that fail or gives another number of items.
     """
-    options = dict(_DECODE_OPTIONS)
-    if keep_corrupt:
-        options["columnNameOfCorruptRecord"] = CORRUPT_COLUMN
-    parsed = F.from_json(text, _decode_schema(keep_corrupt), options)
-    return F.when(ends_as_object(text), parsed)
-
+    items = F.json_array_length(F.concat(F.lit("["), text, F.lit(",0]")))
+    return F.coalesce(text.rlike(r"^\s*\{") & text.rlike(r"\}\s*\z") & (items == 2), F.lit(False))
 
-def _nameable(ts: Column) -> Column:
-    """``ts`` when it lies in years 0001-9999, else NULL.
 
-    An epoch integer too large for microseconds wraps around in the JSON
-    reader; most such values land outside this range and are dropped here.
-    """
-    micros = F.unix_micros(ts)
-    return F.when(micros.between(F.lit(FIRST_MICROS), F.lit(LAST_MICROS)), ts)
+def _event_time(value: Column, kind: Column) -> Column:
+    """The instant that a JSON value of type ``kind`` names, or NULL."""
+    return F.when(kind == "STRING", iso_text_instant(F.try_variant_get(value, "$", "string"))).when(
+        kind == "BIGINT", epoch_seconds_instant(F.try_variant_get(value, "$", "decimal(38,6)"))
+    )
 
 
 def decode(df: DataFrame, value: str = "value", keep: tuple[str, ...] = (), keep_corrupt: bool = False) -> DataFrame:
@@ -102,16 +76,31 @@ def decode(df: DataFrame, value: str = "value", keep: tuple[str, ...] = (), keep
     ``value`` may be binary (a broker record) or text. Columns named in
     ``keep`` are carried through in front of the event fields. One output row
     per input row, whatever the value holds.
+
+    With ``keep_corrupt`` there is also ``_corrupt_record``: the whole text
+    when it is not one JSON object or when a known key holds a value its field
+    cannot take. A number in ``event_time`` is never corrupt.
     """
+    options = dict(_DECODE_OPTIONS)
+    if keep_corrupt:
+        options["columnNameOfCorruptRecord"] = CORRUPT_COLUMN
     text = F.col(value).cast("string")
-    parsed = df.select(*keep, parsed_event(text, keep_corrupt).alias("_event"))
-    fields = [
-        (_nameable(F.col(f"_event.{c}")) if c == "event_time" else F.col(f"_event.{c}")).alias(c)
-        for c in EVENT_COLUMNS
-    ]
+    parsed = df.select(*keep, text.alias("_text")).select(
+        *keep,
+        "_text",
+        F.when(is_one_object(F.col("_text")), F.from_json("_text", _decode_schema(keep_corrupt), options)).alias("_event"),
+    )
+    typed = parsed.withColumn("_kind", F.schema_of_variant("_event.event_time"))
+    time = _event_time(F.col("_event.event_time"), F.col("_kind"))
+    staged = typed.withColumn("_time", time)
+    fields = [(F.col("_time") if c == "event_time" else F.col(f"_event.{c}")).alias(c) for c in EVENT_COLUMNS]
     if keep_corrupt:
-        fields.append(F.col(f"_event.{CORRUPT_COLUMN}").alias(CORRUPT_COLUMN))
-    return parsed.select(*keep, *fields)
+        number = F.col("_kind").isin("BIGINT", "DOUBLE", "VOID") | F.startswith("_kind", F.lit("DECIMAL"))
+        bad_time = F.col("_kind").isNotNull() & ~number & F.col("_time").isNull()
+        not_an_object = F.col("_event").isNull() & (F.col("_text") != "")
+        corrupt = F.when(bad_time | not_an_object, F.col("_text")).otherwise(F.col(f"_event.{CORRUPT_COLUMN}"))
+        fields.append(corrupt.alias(CORRUPT_COLUMN))
+    return staged.select(*keep, *fields)
 
 
 def corrupt_messages(df: DataFrame, value: str = "value", keep: tuple[str, ...] = ("partition", "offset")) -> DataFrame:
@@ -121,8 +110,4 @@ def corrupt_messages(df: DataFrame, value: str = "value", keep: tuple[str, ...]
     are clean; so is any JSON value in a string field.
     """
     decoded = decode(df, value=value, keep=(*keep, value), keep_corrupt=True)
-    text = F.col(value).cast("string")
-    not_an_object = (text != F.lit("")) & ~ends_as_object(text)
-    return decoded.where(F.col(CORRUPT_COLUMN).isNotNull() | not_an_object).select(
-        *keep, text.alias("value")
-    )
+    return decoded.where(F.col(CORRUPT_COLUMN).isNotNull()).select(*keep, F.col(value).cast("string").alias("value"))

@@ -18,6 +18,10 @@ MICROS_PER_DAY = 86_400 * MICROS_PER_SECOND
 # Instants a calendar date can name: years 0001 to 9999, in epoch microseconds.
 FIRST_MICROS = -62_135_596_800_000_000
 LAST_MICROS = 253_402_300_799_999_999
+# ISO-8601 date-time text: date, T or space, time with optional seconds and
+# fraction, optional Z or numeric offset.
+ISO_DATETIME = r"^\d{4}-\d{2}-\d{2}[T ]\d{2}:\d{2}(:\d{2}(\.\d+)?)?(Z|[+-]\d{2}(:?\d{2})?)?\z"
+_HAS_ZONE = r"(Z|[+-]\d{2}(:?\d{2})?)\z"
 _EPOCH = dt.datetime(1970, 1, 1, tzinfo=dt.timezone.utc)
 
 
@@ -67,13 +71,33 @@ def utc_date_literal(micros: int) -> Column:
 
 def utc_date(ts: Column) -> Column:
     """UTC calendar date of a timestamp column; NULL stays NULL."""
-    day = F.floor(F.unix_micros(ts) / F.lit(MICROS_PER_DAY)).cast("int")
-    return F.date_from_unix_date(day)
+    return F.date_from_unix_date(floor_div(F.unix_micros(ts), MICROS_PER_DAY).cast("int"))
 
 
 def floor_div(numerator: Column, divisor: int) -> Column:
     """Exact integer floor division of a BIGINT column by a positive constant."""
-    return ((numerator - F.pmod(numerator, F.lit(divisor))) / F.lit(divisor)).cast("long")
+    return F.call_function("div", numerator - F.pmod(numerator, F.lit(divisor)), F.lit(divisor))
+
+
+def iso_text_instant(text: Column) -> Column:
+    """The instant named by ISO date-time text; zone-less text is UTC, other text NULL.
+
+    Minutes-only times (``10:00``) get ``:00`` seconds first, since the cast
+    needs them before a zone.
+    """
+    with_seconds = F.regexp_replace(text, r"^(\d{4}-\d{2}-\d{2}[T ]\d{2}:\d{2})(\z|Z|[+-])", "$1:00$2")
+    zoned = F.when(with_seconds.rlike(_HAS_ZONE), with_seconds).otherwise(F.concat(with_seconds, F.lit("Z")))
+    return F.when(text.rlike(ISO_DATETIME), zoned.try_cast("timestamp"))
+
+
+def epoch_seconds_instant(seconds: Column) -> Column:
+    """The instant ``seconds`` (a decimal) after the epoch, to the microsecond.
+
+    NULL when it falls outside years 0001-9999; overflow never raises.
+    """
+    micros = F.try_multiply(seconds, F.lit(1_000_000)).try_cast("long")
+    in_range = micros.between(F.lit(FIRST_MICROS), F.lit(LAST_MICROS))
+    return F.when(in_range, F.timestamp_micros(micros))
 
 
 def hours_from(ts: Column, as_of) -> Column:

@@ -8,11 +8,16 @@ merge:
 1. finds the users and buckets the new events touch;
 2. reads only those bucket directories (the touched bucket ids, at most the
    bucket count, become a partition filter);
-3. recomputes both metrics for the touched users from their old rows plus
-   the new ones, and keeps every other row of those buckets unchanged;
-4. stages the new bucket contents in the shared work folder, then replaces
-   just those bucket directories with a dynamic partition overwrite. Until the
-   write commits, readers keep seeing the previous snapshot.
+3. gathers the touched users' old and new events once, in the shared work
+   folder, and recomputes their metrics from that; every other row of those
+   buckets stays as it is;
+4. writes the touched buckets to a new data folder, then publishes an index
+   that names each bucket's current folder. A reader goes by the latest index
+   and sees the snapshot before the merge or after it, never a mix.
+
+The index also keeps ``as_of``, the hours and the number of buckets, so a
+merge that doesn't fit the snapshot is refused. Run one merge at a time. Data
+folders that no index of interest names can be deleted.
 
 Bucketed writes use Spark's ``rebalance`` hint on the bucket column: adaptive
 execution gathers each bucket into about one file and splits only buckets
@@ -28,11 +33,16 @@ default suits small snapshots.
 
 from __future__ import annotations
 
+import time
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import IntegerType, StructField, StructType
 
+from clickflow.functions.times import parse_as_of, to_micros
 from clickflow.operators.enrich import attach, per_user_metrics
-from clickflow.schema import ENRICHED_COLUMNS, EVENT_COLUMNS
+from clickflow.schema import ENRICHED_COLUMNS, ENRICHED_SCHEMA, EVENT_COLUMNS
 from clickflow.session import use_micros_timestamps
 
 BUCKET = "user_bucket"
@@ -44,68 +54,85 @@ def user_bucket(buckets: int = DEFAULT_BUCKETS) -> F.Column:
     return F.pmod(F.xxhash64(F.col("user_id")), F.lit(buckets)).cast("int")
 
 
-def write_bucketed(snapshot: DataFrame, target: str, buckets: int = DEFAULT_BUCKETS) -> None:
-    """Write a snapshot in the user-bucket layout, replacing ``target``."""
-    use_micros_timestamps(snapshot.sparkSession)
+def _write_buckets(rows: DataFrame, path: str, buckets: int) -> None:
+    use_micros_timestamps(rows.sparkSession)
     (
-        snapshot.select(*ENRICHED_COLUMNS)
+        rows.select(*ENRICHED_COLUMNS)
         .withColumn(BUCKET, user_bucket(buckets))
         .hint("rebalance", BUCKET)
-        .write.mode("overwrite")
-        .option("compression", "snappy")
+        .write.option("compression", "snappy")
         .partitionBy(BUCKET)
-        .parquet(target)
+        .parquet(path)
     )
 
 
+def _publish(spark: SparkSession, target: str, folders: dict[int, str], settings: tuple[int, float, int]) -> None:
+    """Make ``folders`` (by bucket) the snapshot. One file appears at once, or not at all."""
+    rows = [(bucket, folder, *settings) for bucket, folder in folders.items()]
+    index = spark.createDataFrame(rows, "bucket int, folder string, as_of_us long, hours double, buckets int")
+    index.coalesce(1).write.parquet(f"{target}/index/version={time.time_ns()}")
+
+
+def _current(spark: SparkSession, path: str) -> tuple[dict[int, str], tuple[int, float, int]]:
+    """The folder of each bucket, of which there are only so many, and the snapshot's settings."""
+    index = spark.read.parquet(f"{path}/index")
+    latest = index.agg(F.max("version")).first()[0]
+    rows = index.where(F.col("version") == latest).collect()
+    return {r.bucket: r.folder for r in rows}, (rows[0].as_of_us, rows[0].hours, rows[0].buckets)
+
+
+def _read_buckets(spark: SparkSession, path: str, folders: dict[int, str]) -> DataFrame:
+    paths = [f"{path}/data/{folder}/{BUCKET}={bucket}" for bucket, folder in folders.items() if folder]
+    if not paths:
+        return spark.createDataFrame([], ENRICHED_SCHEMA)
+    return spark.read.schema(ENRICHED_SCHEMA).parquet(*paths)
+
+
+def write_bucketed(
+    snapshot: DataFrame, target: str, as_of, hours: float = 3, buckets: int = DEFAULT_BUCKETS
+) -> None:
+    """Write a snapshot in the user-bucket layout; ``as_of`` and ``hours`` are those it was built with."""
+    spark, folder = snapshot.sparkSession, uuid.uuid4().hex
+    _write_buckets(snapshot, f"{target}/data/{folder}", buckets)
+    schema = StructType([*ENRICHED_SCHEMA.fields, StructField(BUCKET, IntegerType())])
+    held = spark.read.schema(schema).parquet(f"{target}/data/{folder}").select(BUCKET).distinct().collect()
+    folders = {r[0]: folder for r in held} or {0: ""}
+    _publish(spark, target, folders, (to_micros(parse_as_of(as_of)), float(hours), buckets))
+
+
 def read_bucketed(spark: SparkSession, path: str) -> DataFrame:
-    """The snapshot's rows without the bucket column."""
-    return spark.read.parquet(path).select(*ENRICHED_COLUMNS)
-
-
-def merged_buckets(snapshot: DataFrame, new_events: DataFrame, as_of, hours: float, buckets: int) -> DataFrame:
-    """New contents of every bucket the new events touch (with the bucket column)."""
-    new_events = new_events.select(*EVENT_COLUMNS).withColumn(BUCKET, user_bucket(buckets))
-    touched_users = new_events.where(F.col("user_id").isNotNull()).select("user_id").distinct()
-    # At most ``buckets`` ids: a bounded list, used as a partition filter so
-    # only the touched bucket directories are listed and read.
-    touched_buckets = [row[0] for row in new_events.select(BUCKET).distinct().collect()]
-    old = snapshot.where(F.col(BUCKET).isin(touched_buckets))
-    old_of_touched = old.join(touched_users, "user_id", "left_semi")
-    events = old_of_touched.select(*EVENT_COLUMNS).unionByName(new_events.select(*EVENT_COLUMNS))
-    recomputed = attach(events, per_user_metrics(events, as_of, hours).select("user_id", "u_count", "u_mp_ea"))
-    kept = old.join(touched_users, "user_id", "left_anti")
-    return (
-        recomputed.select(*ENRICHED_COLUMNS)
-        .unionByName(kept.select(*ENRICHED_COLUMNS))
-        .withColumn(BUCKET, user_bucket(buckets))
-    )
+    """The snapshot's rows as of its latest index."""
+    return _read_buckets(spark, path, _current(spark, path)[0])
 
 
 def merge_new_events(
-    spark: SparkSession,
-    snapshot_path: str,
-    new_events: DataFrame,
-    as_of,
-    staging_path: str,
-    hours: float = 3,
-    buckets: int = DEFAULT_BUCKETS,
+    spark: SparkSession, snapshot_path: str, new_events: DataFrame, as_of, staging_path: str, hours: float = 3
 ) -> None:
     """Upsert ``new_events`` by user into the bucketed snapshot at ``snapshot_path``.
 
-    ``as_of`` must be the one the snapshot was built with. ``staging_path``
-    (a fresh folder on shared storage) receives the rewritten buckets before
-    they replace the old ones, which also cuts the plan's dependency on the
-    files being replaced.
+    ``as_of`` and ``hours`` must be those the snapshot was built with.
+    ``staging_path`` (a fresh folder on shared storage) receives the events of
+    the touched users.
     """
-    snapshot = spark.read.parquet(snapshot_path)
-    merged_buckets(snapshot, new_events, as_of, hours, buckets).write.mode("errorifexists").parquet(staging_path)
-    staged = spark.read.parquet(staging_path)
-    (
-        staged.hint("rebalance", BUCKET)
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .option("compression", "snappy")
-        .partitionBy(BUCKET)
-        .parquet(snapshot_path)
-    )
+    folders, settings = _current(spark, snapshot_path)
+    if settings[:2] != (to_micros(parse_as_of(as_of)), float(hours)):
+        raise ValueError(f"the snapshot was built with another as_of or hours than {as_of!r} and {hours!r}")
+    buckets = settings[2]
+    new_events = new_events.select(*EVENT_COLUMNS)
+    # At most ``buckets`` ids, so only the touched buckets are listed and read.
+    touched = [row[0] for row in new_events.select(user_bucket(buckets)).distinct().collect()]
+    if not touched:
+        return
+    users = new_events.where(F.col("user_id").isNotNull()).select("user_id").distinct()
+    old = _read_buckets(spark, snapshot_path, {b: folders[b] for b in touched if b in folders})
+    use_micros_timestamps(spark)
+    changed = old.join(users, "user_id", "left_semi").select(*EVENT_COLUMNS).unionByName(new_events)
+    changed.write.mode("errorifexists").parquet(staging_path)
+    events = spark.read.parquet(staging_path)
+    recomputed = attach(events, per_user_metrics(events, as_of, hours).select("user_id", "u_count", "u_mp_ea"))
+    kept = old.join(users, "user_id", "left_anti")
+    folder = uuid.uuid4().hex
+    merged = recomputed.select(*ENRICHED_COLUMNS).unionByName(kept.select(*ENRICHED_COLUMNS))
+    _write_buckets(merged, f"{snapshot_path}/data/{folder}", buckets)
+    current = {b: f for b, f in folders.items() if f} | dict.fromkeys(touched, folder)
+    _publish(spark, snapshot_path, current, settings)

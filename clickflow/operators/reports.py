@@ -72,16 +72,52 @@ def rejection_summary(checked: DataFrame) -> DataFrame:
 
     A request with several codes counts once under each; ``checked`` is
     :func:`clickflow.functions.contract.check_requests` output that kept
-    ``received_at``.
+    ``received_at``. Accepted requests have no codes and so drop out.
     """
-    rejected = checked.where(~F.col("accepted"))
-    codes = rejected.select(
+    codes = checked.select(
         utc_date(F.col("received_at")).alias("received_date"),
         F.explode(F.array_distinct("errors")).alias("code"),
     )
     return codes.groupBy("received_date", "code").agg(F.count(F.lit(1)).alias("requests"))
 
 
+def user_sessions(landed: DataFrame, gap_minutes: int = 30) -> DataFrame:
+    """Sessions per user: an event more than ``gap_minutes`` after the one before starts a new one.
+
+    Only rows with a user and a time count. Events are first gathered by user
+    and stretch of ``gap_minutes``: those in one stretch are always of one
+    session. So however many events a user has, only one row for each such
+    stretch is put in order.
+    """
+    gap = gap_minutes * 60 * MICROS_PER_SECOND
+    micros = F.unix_micros("event_time")
+    stretches = (
+        landed.where("user_id IS NOT NULL AND event_time IS NOT NULL")
+        .groupBy("user_id", floor_div(micros, gap).alias("stretch"))
+        .agg(F.min(micros).alias("first"), F.max(micros).alias("last"), F.count(F.lit(1)).alias("n"))
+    )
+    in_time = Window.partitionBy("user_id").orderBy("stretch")
+    starts = F.coalesce(F.col("first") - F.lag("last").over(in_time) > gap, F.lit(True))
+    numbered = stretches.withColumn("starts", starts.cast("int")).withColumn("session", F.sum("starts").over(in_time))
+    sessions = numbered.groupBy("user_id", "session").agg(
+        F.min("first").alias("first"), F.max("last").alias("last"), F.sum("n").alias("events")
+    )
+    return sessions.select(
+        "user_id",
+        F.timestamp_micros("first").alias("session_start"),
+        F.timestamp_micros("last").alias("session_end"),
+        floor_div(F.col("last") - F.col("first"), MICROS_PER_SECOND).alias("length_seconds"),
+        "events",
+    )
+
+
+def app_category_daily(landed: DataFrame) -> DataFrame:
+    """Rows and distinct users per UTC day of the event time, app and category; NULLs are values of their own."""
+    return landed.groupBy(utc_date(F.col("event_time")).alias("day"), "app_name", "event_category").agg(
+        F.count(F.lit(1)).alias("events"), F.count_distinct("user_id").alias("users")
+    )
+
+
 def audit(snapshot: DataFrame) -> DataFrame:
     """One row per column: position, name, type, nullability and row count.
 

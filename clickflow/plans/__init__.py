@@ -16,3 +16,8 @@ DEFAULT_HOURS = 3
 def table(tables_dir: str, name: str) -> str:
     """Path of table ``name`` inside ``tables_dir``."""
     return f"{tables_dir.rstrip('/')}/{name}.parquet"
+
+
+def stream_table(tables_dir: str, name: str) -> str:
+    """The same path as a pattern, which a stream can read whether the table is one file or a folder of them."""
+    return table(tables_dir, f"[{name[0]}]{name[1:]}")

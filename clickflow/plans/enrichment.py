@@ -11,7 +11,7 @@ from clickflow.functions.times import hours_from
 from clickflow.operators.horizon import horizon, within_horizon
 from clickflow.plans import DEFAULT_AS_OF, DEFAULT_HOURS, table
 from clickflow.session import work_path
-from clickflow.sources.tables import read_landed, read_snapshot, write_snapshot
+from clickflow.sources.tables import read_landed, read_snapshot, refuse_overlap, write_snapshot
 
 SCAN_START = "2026-02-10"
 SCAN_END = "2026-02-12"
@@ -38,6 +38,7 @@ def run_enrichment(
     keeps the first scan in executor memory and disk for the second, which
     only pays off when the table fits the cluster's storage memory.
     """
+    refuse_overlap(spark, source, target)
     landed = read_landed(spark, source)
     if cache_source:
         landed = landed.persist()
@@ -148,6 +149,16 @@ def landed_date_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     return reports.landed_date_counts(read_landed(spark, table(tables_dir, "landed_events")))
 
 
+def user_sessions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each user's sessions, which end after 30 minutes without an event."""
+    return reports.user_sessions(read_landed(spark, table(tables_dir, "landed_events")))
+
+
+def app_category_daily(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Events and users per UTC day, app and event category."""
+    return reports.app_category_daily(read_landed(spark, table(tables_dir, "landed_events")))
+
+
 def scan_landed(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The landed table for 2026-02-10 to 2026-02-12, with its date column."""
     return read_landed(spark, table(tables_dir, "landed_events"), SCAN_START, SCAN_END)

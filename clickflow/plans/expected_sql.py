@@ -179,12 +179,12 @@ def _text_instant(s: str) -> str:
     )
 
 
-# Message time text: a full date-time, fraction to the microsecond, Z or +hh:mm.
-_MESSAGE_TIME = r"'^\d{4}-\d{2}-\d{2}(T ?| )?\d{2}:\d{2}:\d{2}(\.\d{1,6})?(Z|[+-]\d{2}:\d{2})?$'"
+# ISO date-time text, with or without seconds, fraction and zone.
+_ISO = r"'^\d{4}-\d{2}-\d{2}[T ]\d{2}:\d{2}(:\d{2}(\.\d+)?)?(Z|[+-]\d{2}(:?\d{2})?)?$'"
 
 
 def _message_instant(s: str) -> str:
-    return f"CASE WHEN regexp_matches({s}, {_MESSAGE_TIME}) THEN {_text_instant(s)} END"
+    return f"CASE WHEN regexp_matches({s}, {_ISO}) THEN {_text_instant(s)} END"
 
 
 def _epoch(j: str) -> str:
@@ -268,7 +268,6 @@ WHERE txt IS NOT NULL AND txt <> '' AND (
 ENCODE_DECODE_ROUNDTRIP = f"SELECT {EVENT_COLS} FROM landed_events"
 
 # Requests checked against the collector's contract.
-_ISO = r"'^\d{4}-\d{2}-\d{2}[T ]\d{2}:\d{2}(:\d{2}(\.\d+)?)?(Z|[+-]\d{2}(:?\d{2})?)?$'"
 _SCALARS = "('VARCHAR', 'UBIGINT', 'BIGINT', 'DOUBLE', 'BOOLEAN', 'HUGEINT')"
 
 
@@ -366,6 +365,21 @@ SELECT m.user_id, m.events, m.actions, tops.event_action AS top_action, m.last_e
 FROM m LEFT JOIN tops USING (user_id)
 """
 
+USER_SESSIONS = """
+WITH t AS (SELECT user_id, epoch_us(event_time) AS us FROM landed_events WHERE user_id IS NOT NULL AND event_time IS NOT NULL),
+g AS (SELECT *, coalesce(us - lag(us) OVER (PARTITION BY user_id ORDER BY us) > 1800000000, true) AS starts FROM t),
+s AS (SELECT *, sum(CAST(starts AS INTEGER)) OVER (PARTITION BY user_id ORDER BY us RANGE UNBOUNDED PRECEDING) AS session FROM g)
+SELECT user_id, make_timestamptz(min(us)) AS session_start, make_timestamptz(max(us)) AS session_end,
+       CAST((max(us) - min(us)) // 1000000 AS BIGINT) AS length_seconds, CAST(count(*) AS BIGINT) AS events
+FROM s GROUP BY user_id, session
+"""
+
+APP_CATEGORY_DAILY = """
+SELECT CAST(event_time AT TIME ZONE 'UTC' AS DATE) AS day, app_name, event_category,
+       CAST(count(*) AS BIGINT) AS events, CAST(count(DISTINCT user_id) AS BIGINT) AS users
+FROM landed_events GROUP BY ALL
+"""
+
 # Result names of the jobs and the SQL stating each one.
 BY_JOB = {
     "enrich_events": ENRICH_EVENTS,
@@ -383,6 +397,8 @@ BY_JOB = {
     "trailing_counts_by_run": TRAILING_COUNTS_BY_RUN,
     "landed_date_counts": LANDED_DATE_COUNTS,
     "scan_landed": SCAN_LANDED,
+    "user_sessions": USER_SESSIONS,
+    "app_category_daily": APP_CATEGORY_DAILY,
     "audit_snapshot": AUDIT_SNAPSHOT,
     "snapshot_preview": SNAPSHOT_PREVIEW,
     "encode_events": ENCODE_EVENTS,

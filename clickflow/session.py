@@ -55,11 +55,18 @@ def use_micros_timestamps(spark: SparkSession) -> None:
         spark.conf.set("spark.sql.parquet.outputTimestampType", "TIMESTAMP_MICROS")
 
 
+def allow_repeated_keys(spark: SparkSession) -> None:
+    """Let JSON objects with a repeated key be read, with its last value."""
+    spark.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
+
+
 def shared_dir(spark: SparkSession) -> str:
     """The cluster-wide folder for intermediate tables and stream checkpoints.
 
-    It is the folder named by ``spark.checkpoint.dir``. Only when the session
-    names none (a laptop or a test) is a private folder created and set.
+    It is the folder named by ``spark.checkpoint.dir``. A session that runs on
+    this machine alone may name none; a private folder is then created and
+    set. On a cluster that would scatter the tables over the machines' own
+    disks, so there it is an error.
     """
     try:
         sc = spark.sparkContext
@@ -67,10 +74,14 @@ def shared_dir(spark: SparkSession) -> str:
         # Spark Connect sessions have no SparkContext; read the setting only.
         sc = None
     if sc is None:
-        base = spark.conf.get("spark.checkpoint.dir", None) or tempfile.mkdtemp(prefix="clickflow-")
+        base = spark.conf.get("spark.checkpoint.dir", None)
+        if not base:
+            raise ValueError("set spark.checkpoint.dir to a folder that the whole cluster shares")
         return base.rstrip("/")
     base = sc.getConf().get("spark.checkpoint.dir", None) or sc.getCheckpointDir()
     if not base:
+        if not sc.master.startswith("local") or sc.master.startswith("local-cluster"):
+            raise ValueError("set spark.checkpoint.dir to a folder that the whole cluster shares")
         base = tempfile.mkdtemp(prefix="clickflow-")
         sc.setCheckpointDir(base)
     return base.rstrip("/")

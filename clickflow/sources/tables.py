@@ -12,7 +12,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from clickflow.schema import ENRICHED_SCHEMA, LANDED_SCHEMA, MESSAGE_SCHEMA, REQUEST_SCHEMA
+from clickflow.schema import LANDED_SCHEMA, MESSAGE_SCHEMA, REQUEST_SCHEMA
 from clickflow.session import use_micros_timestamps
 
 
@@ -52,15 +52,18 @@ def read_records(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.schema(MESSAGE_SCHEMA).parquet(path)
 
 
-def _norm(path: str) -> str:
-    path = path.rstrip("/")
-    return path[len("file:"):] if path.startswith("file:") else path
+def qualified(spark: SparkSession, path: str) -> str:
+    """``path`` in full: with its file system, from the root, without ``..`` or doubled slashes."""
+    sc = spark.sparkContext
+    found = sc._jvm.org.apache.hadoop.fs.Path(path)
+    return found.getFileSystem(sc._jsc.hadoopConfiguration()).makeQualified(found).toString().rstrip("/")
 
 
-def paths_overlap(a: str, b: str) -> bool:
-    """True when one path equals or lies inside the other."""
-    a, b = _norm(a), _norm(b)
-    return a == b or a.startswith(b + "/") or b.startswith(a + "/")
+def refuse_overlap(spark: SparkSession, source: str, target: str) -> None:
+    """Raise an error if one path equals or lies inside the other, however they are written."""
+    a, b = qualified(spark, source), qualified(spark, target)
+    if f"{a}/".startswith(f"{b}/") or f"{b}/".startswith(f"{a}/"):
+        raise ValueError(f"target {target!r} overlaps its source {source!r}")
 
 
 def write_snapshot(df: DataFrame, target: str, num_files: int | None = None, source: str | None = None) -> None:
@@ -76,42 +79,27 @@ def write_snapshot(df: DataFrame, target: str, num_files: int | None = None, sou
     never see that, write each run to a new path and point readers at it once
     the write has succeeded (the incremental merge replaces buckets instead).
     """
-    if source is not None and paths_overlap(source, target):
-        raise ValueError(f"snapshot target {target!r} overlaps its source {source!r}")
+    if source is not None:
+        refuse_overlap(df.sparkSession, source, target)
     use_micros_timestamps(df.sparkSession)
     out = df.repartition(num_files) if num_files else df
     out.write.mode("overwrite").option("compression", "snappy").parquet(target)
 
 
 def read_snapshot(spark: SparkSession, path: str, view: str | None = None) -> DataFrame:
-    """The published snapshot; with ``view`` it is also registered for SQL."""
-    df = spark.read.schema(ENRICHED_SCHEMA).parquet(path)
+    """The published snapshot as its files hold it; with ``view`` it is also registered for SQL."""
+    df = spark.read.parquet(path)
     if view:
         df.createOrReplaceTempView(view)
     return df
 
 
-def write_side_output(df: DataFrame, path: str) -> None:
-    """Append rows to a side output such as a quarantine folder."""
-    df.write.mode("append").parquet(path)
+def write_batch(df: DataFrame, path: str, batch_id: int | None = None) -> None:
+    """Add rows to an output such as a quarantine folder.
 
-
-def spread(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
-    """Give CPU-heavy per-row work (JSON parsing, checks) one task per core.
-
-    A scan yields one task per Parquet row group, so a table stored as a few
-    large row groups would parse on a few threads. When ``df`` has fewer
-    partitions than ``min_partitions`` (default: the session's default
-    parallelism) its rows are redistributed round-robin first. A large input
-    already has more partitions than that, and is returned unchanged, so no
-    shuffle is added at scale.
+    With a ``batch_id`` they replace what an earlier run of that batch wrote.
     """
-    try:
-        target = min_partitions or df.sparkSession.sparkContext.defaultParallelism
-        partitions = df.rdd.getNumPartitions()
-    except Exception:
-        # Spark Connect exposes neither; leave the plan as it is.
-        return df
-    if partitions < target:
-        return df.repartition(target)
-    return df
+    if batch_id is None:
+        df.write.mode("append").parquet(path)
+    else:
+        df.write.mode("overwrite").parquet(f"{path}/batch_id={batch_id}")

@@ -14,11 +14,12 @@ from clickflow.functions.messages import decode
 
 FIELDS = ["event_time", "user_id", "app_name", "event_action", "event_category", "event_value"]
 ABSENT = object()
-STRICT_TIME = re.compile(r"\d{4}-\d{2}-\d{2}(T ?| )?\d{2}:\d{2}:\d{2}(\.\d{1,6})?(Z|[+-]\d{2}:\d{2})?")
+ISO_TIME = re.compile(r"\d{4}-\d{2}-\d{2}[T ]\d{2}:\d{2}(:\d{2}(\.\d+)?)?(Z|[+-]\d{2}(:?\d{2})?)?")
 
 times = st.datetimes(min_value=dt.datetime(1990, 1, 1), max_value=dt.datetime(2090, 1, 1)).flatmap(
     lambda t: st.sampled_from(
-        [t.strftime("%Y-%m-%d %H:%M:%S.%f"), t.strftime("%Y-%m-%dT%H:%M:%SZ"), t.strftime("%Y-%m-%d"), t.strftime("%Y-%m-%dT%H:%M:%S-05:00")]
+        [t.strftime("%Y-%m-%d %H:%M:%S.%f"), t.strftime("%Y-%m-%dT%H:%M:%SZ"), t.strftime("%Y-%m-%d"), t.strftime("%Y-%m-%dT%H:%M:%S-05:00"),
+         t.strftime("%Y-%m-%dT%H:%M:%S+0230"), t.strftime("%Y-%m-%d %H:%M+02"), t.strftime("%Y-%m-%d%H:%M:%S")]
     )
 )
 values = st.one_of(
@@ -38,8 +39,8 @@ def _time(v):
         return None
     if isinstance(v, int):
         return dt.datetime(1970, 1, 1) + dt.timedelta(seconds=v) if -62135596800 <= v <= 253402300799 else None
-    if isinstance(v, str) and STRICT_TIME.fullmatch(v):
-        parsed = dt.datetime.fromisoformat(v.replace("Z", "+00:00").replace("T ", "T"))
+    if isinstance(v, str) and ISO_TIME.fullmatch(v):
+        parsed = dt.datetime.fromisoformat(v.replace("Z", "+00:00"))
         if parsed.tzinfo is not None:
             parsed = parsed.astimezone(dt.timezone.utc).replace(tzinfo=None)
         return parsed
