@@ -230,10 +230,11 @@ def read_tokens(index: DataFrame, id_col: str = "doc_id") -> DataFrame:
     shards = index.groupBy("shard").agg(F.sum("n_tokens").alias("n"))
     before = Window.orderBy("shard").rowsBetween(Window.unboundedPreceding, -1)
     shards = shards.select(F.col("shard").alias("of"), F.coalesce(F.sum("n").over(before), F.lit(0)).alias("before"))
-    rows = index.select(F.col(id_col).alias("id"), "path", "shard", "position", "n_tokens")
-    schema = T.StructType(
-        [rows.schema["id"], rows.schema["shard"], rows.schema["position"], T.StructField("tokens", T.BinaryType())]
+    # Only the index is joined and put in order, never the tokens.
+    rows = index.join(shards, F.col("shard") == F.col("of")).select(
+        F.col(id_col).alias("id"), "path", "position", "n_tokens", (F.col("before") + F.col("position")).alias("start")
     )
+    schema = T.StructType([rows.schema["id"], rows.schema["start"], T.StructField("tokens", T.BinaryType())])
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         path = reader = None
@@ -250,11 +251,8 @@ def read_tokens(index: DataFrame, id_col: str = "doc_id") -> DataFrame:
                         held = reader.read(held_from, min(reader.n, max(start + n, held_from + 64 * BLOCK)))
                     tokens.append(held[start - held_from : start - held_from + n].astype("<u4").tobytes())
                 yield pa.RecordBatch.from_arrays(
-                    [part.column("id"), part.column("shard"), part.column("position"), pa.array(tokens, pa.binary())],
-                    names=schema.fieldNames(),
+                    [part.column("id"), part.column("start"), pa.array(tokens, pa.binary())], names=schema.fieldNames()
                 )
 
-    found = rows.repartition("shard").sortWithinPartitions("shard", "position").mapInArrow(read, schema)
-    return found.join(shards, found["shard"] == shards["of"]).select(
-        F.col("id").alias(id_col), (F.col("before") + F.col("position")).alias("start"), "tokens"
-    )
+    in_order = rows.repartition("path").sortWithinPartitions("path", "position")
+    return in_order.mapInArrow(read, schema).withColumnRenamed("id", id_col)
