@@ -25,22 +25,33 @@ def _powers(base: np.uint64, n: int) -> np.ndarray:
     return np.cumprod(out, dtype=np.uint64)
 
 
-class WordHasher:
-    """Hashes words as polynomials over their bytes; keeps the powers that it needs again."""
+class StretchHasher:
+    """Hashes stretches of a text as polynomials over their bytes; keeps the powers that it needs again."""
 
-    def __init__(self):
+    def __init__(self, letters: np.ndarray = _RANDOM[:256]):
+        self.letters = letters
         self.up = self.down = np.zeros(0, np.uint64)
 
-    def words(self, data: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """64-bit hashes of the words in the bytes of a UTF-8 text, and where each starts and ends.
-
-        Words are what white space separates, with A-Z as a-z.
-        """
-        edge = np.flatnonzero(np.diff(_SPACE[data], prepend=True, append=True))
-        start, end = edge[::2], edge[1::2]
+    def hashes(self, data: np.ndarray, start: np.ndarray, end: np.ndarray) -> np.ndarray:
+        """64-bit hashes of ``data`` from each start up to its end."""
         if len(data) > len(self.up):
             n = max(len(data), 1 << 16)
             self.up, self.down = _powers(_BASE, n), _powers(_BASE_INVERSE, n)
         total = np.zeros(len(data) + 1, np.uint64)
-        np.cumsum(_LETTER[data] * self.up[: len(data)], dtype=np.uint64, out=total[1:])
-        return mixed((total[end] - total[start]) * self.down[start]), start, end
+        np.cumsum(self.letters[data] * self.up[: len(data)], dtype=np.uint64, out=total[1:])
+        return mixed((total[end] - total[start]) * self.down[start])
+
+
+class WordHasher(StretchHasher):
+    """Hashes words: what white space separates, with A-Z as a-z."""
+
+    def __init__(self):
+        super().__init__(_LETTER)
+
+    def words(self, data: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """64-bit hashes of the words in the bytes of a UTF-8 text, and where each starts and ends."""
+        edge = np.flatnonzero(np.diff(_SPACE[data], prepend=True, append=True))
+        start, end = edge[::2], edge[1::2]
+        if not len(start):
+            return np.zeros(0, np.uint64), start, end
+        return self.hashes(data, start, end), start, end

@@ -17,8 +17,7 @@ from __future__ import annotations
 import os
 import re
 import struct
-from array import array
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -28,6 +27,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from clickflow.llm.files import make_folder, new_file, open_file
+from clickflow.llm.hashing import StretchHasher
 from clickflow.session import work_path
 
 MAGIC = b"PFR1"
@@ -36,6 +36,11 @@ BLOCK = 4096
 FITTING = 0.95
 END_ID = 0
 
+# Bytes that start a part of a text; signs that do after an ASCII letter or digit.
+_SPLIT = np.isin(np.arange(256), list(b" \n"))
+_SIGN = np.isin(np.arange(256), list(b".,;:!?)\"*&%$#|"))
+_LETTER_OR_DIGIT = np.array([chr(b).isalnum() and b < 128 for b in range(256)])
+
 _HEAD, _TAIL = "<HBHI", "<QQ"
 _HEAD_SIZE, _TAIL_SIZE = struct.calcsize(_HEAD), struct.calcsize(_TAIL)
 
@@ -122,18 +127,18 @@ class BlockReader:
         return np.concatenate(blocks)[start - first * BLOCK : end - first * BLOCK]
 
 
-class TextEncoder(dict):
-    """Encodes texts with a tokenizer of the ``tokenizers`` library, and remembers the ids of words.
+class TextEncoder:
+    """Encodes texts with a tokenizer of the ``tokenizers`` library, each distinct word once.
 
     A byte-level tokenizer never joins characters across the start of a word,
-    so its ids for a text are those of the words, one after the other. Texts
-    where that start is in doubt (longer runs of white space, special tokens)
-    and all texts for other tokenizers are encoded whole.
-
-    The ids are little-endian unsigned 32-bit integers.
+    nor a letter or digit with the sign after it, so its ids for a text are
+    those of the parts, one after the other. Parts are told apart by 64-bit
+    hashes. Texts where a start is in doubt (longer runs of white space,
+    special tokens) and all texts for other tokenizers are encoded whole.
     """
 
-    REMEMBERED = 1_000_000
+    REMEMBERED = 4_000_000  # parts, at about 40 bytes each
+    TOGETHER = 4 << 20  # bytes of text whose words are looked up at once
 
     def __init__(self, tokenizer_json: str):
         from tokenizers import Tokenizer
@@ -141,26 +146,71 @@ class TextEncoder(dict):
 
         self.tokenizer = Tokenizer.from_str(tokenizer_json)
         split = self.tokenizer.pre_tokenizer
-        self.by_word = isinstance(split, ByteLevel) and not split.add_prefix_space and self.tokenizer.normalizer is None
-        self.special = ["\0", *(t.content for t in self.tokenizer.get_added_tokens_decoder().values())]
+        self.by_part = isinstance(split, ByteLevel) and not split.add_prefix_space and self.tokenizer.normalizer is None
+        self.special = [t.content for t in self.tokenizer.get_added_tokens_decoder().values()]
         self.unclear = re.compile(r"\s\s(?:\s|\Z)")
-
-    def __missing__(self, text: str) -> bytes:
-        # Signs after a letter or digit are never joined with it either.
-        word = text.rstrip(".,;:!?)\"*&%$#")
-        if self.by_word and len(word) < len(text) and word[-1:].isalnum():
-            return self[word] + self[text[len(word) :]]
-        ids = array("I", self.tokenizer.encode(text, add_special_tokens=False).ids).tobytes()
-        if len(self) < self.REMEMBERED and len(text) < 50:
-            self[text] = ids
-        return ids
-
-    def encode(self, text: str) -> bytes:
-        """The ids of a text."""
-        if not self.by_word or any(s in text for s in self.special) or self.unclear.search(text):
-            return array("I", self.tokenizer.encode(text, add_special_tokens=False).ids).tobytes()
-        words = text.replace(" ", "\0 ").replace("\n", "\0\n").split("\0")
-        return b"".join(map(self.__getitem__, words))
+        self.hasher = StretchHasher()
+        # Hashes in order, where each part's ids begin, and how many there are.
+        self.hashes, self.first, self.size = np.zeros(0, np.uint64), np.zeros(0, np.int64), np.zeros(0, np.int32)
+        self.ids = np.zeros(0, np.uint32)
+
+    def _encoded(self, texts: list[str]) -> list[list[int]]:
+        return [e.ids for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+
+    def _by_part(self, texts: list[bytes]) -> list[np.ndarray]:
+        """The ids of clear texts, none of them empty."""
+        whole = b"".join(texts)
+        data = np.frombuffer(whole, np.uint8)
+        begins = np.cumsum([0, *map(len, texts)])
+        cut = _SPLIT[data]
+        cut[1:] |= _SIGN[data[1:]] & _LETTER_OR_DIGIT[data[:-1]]
+        cut[begins[:-1]] = True
+        start = np.flatnonzero(cut)
+        end = np.append(start[1:], len(data))
+        found, at, which = np.unique(self.hasher.hashes(data, start, end), return_index=True, return_inverse=True)
+        place = np.searchsorted(self.hashes, found)
+        known = np.zeros(len(found), bool)
+        known[place < len(self.hashes)] = self.hashes[place[place < len(self.hashes)]] == found[place < len(self.hashes)]
+        first, size = np.zeros(len(found), np.int64), np.zeros(len(found), np.int32)
+        first[known], size[known] = self.first[place[known]], self.size[place[known]]
+        ids = self.ids
+        if not known.all():
+            new = np.flatnonzero(~known)
+            spelled = [whole[a:b].decode() for a, b in zip(start[at[new]].tolist(), end[at[new]].tolist())]
+            coded = self._encoded(spelled)
+            size[new] = [len(c) for c in coded]
+            first[new] = len(ids) + np.cumsum(size[new]) - size[new]
+            ids = np.concatenate([ids, np.fromiter((i for c in coded for i in c), np.uint32, int(size[new].sum()))])
+            if len(self.hashes) + len(new) <= self.REMEMBERED:
+                self.ids = ids
+                self.hashes = np.insert(self.hashes, place[new], found[new])
+                self.first = np.insert(self.first, place[new], first[new])
+                self.size = np.insert(self.size, place[new], size[new])
+        count = size[which]
+        upto = np.cumsum(count, dtype=np.int64)
+        flat = ids[np.repeat(first[which] - (upto - count), count) + np.arange(upto[-1])]
+        texts_end = upto[np.searchsorted(start, begins[1:]) - 1]
+        return np.split(flat, texts_end[:-1])
+
+    def encode(self, texts: Iterable[str]) -> Iterator[np.ndarray]:
+        """The ids of each text, in order."""
+        clear, waiting, size = [], [], 0
+        for text in texts:
+            if self.by_part and text and not any(s in text for s in self.special) and not self.unclear.search(text):
+                clear.append(text.encode())
+                waiting.append(None)
+                size += len(clear[-1])
+            else:
+                waiting.append(np.array(self._encoded([text])[0], np.uint32))
+                size += len(text)
+            if size > self.TOGETHER:
+                yield from self._in_order(clear, waiting)
+                clear, waiting, size = [], [], 0
+        yield from self._in_order(clear, waiting)
+
+    def _in_order(self, clear: list[bytes], waiting: list[np.ndarray | None]) -> Iterator[np.ndarray]:
+        done = iter(self._by_part(clear) if clear else ())
+        return (next(done) if ids is None else ids for ids in waiting)
 
 
 def write_tokens(
@@ -203,10 +253,9 @@ def write_tokens(
             writer = BlockWriter(out)
             for batch in batches:
                 sizes = []
-                for text in batch.column(1):
-                    ids = encoder.encode(text.as_py())
-                    writer.add(ids + end)
-                    sizes.append(len(ids) // 4 + 1)
+                for ids in encoder.encode(text.as_py() for text in batch.column(1)):
+                    writer.add(ids.astype("<u4").tobytes() + end)
+                    sizes.append(len(ids) + 1)
                 starts = at + np.cumsum([0, *sizes])
                 at, n = int(starts[-1]), len(sizes)
                 done.append([batch.column(0), pa.array([path] * n, pa.string()), pa.array([shard] * n, pa.int32()),
