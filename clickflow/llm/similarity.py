@@ -34,7 +34,7 @@ PERCENT = 80  # least share of the union that two linked documents have in commo
 # Documents are read in chunks of about this many bytes or so many rows.
 CHUNK_BYTES, CHUNK_ROWS = 4 << 20, 60_000
 # Members of a family that are searched in one task, and documents they are searched for.
-MEMBERS, SOUGHT = 4000, 1000
+MEMBERS, SOUGHT = 4000, 200
 
 _STEP = np.uint64(0x9E3779B97F4A7C15)
 
@@ -88,7 +88,7 @@ def shingle_sets(documents: DataFrame, id_col: str, text_col: str, words: int, p
     frame = documents.select(F.col(id_col).alias("id"), F.coalesce(F.col(text_col), F.lit("")).cast("binary").alias("text"))
     id_type = frame.schema["id"].dataType
     # A part is counted in one task, so there are more of them for a larger input.
-    parts = max(int(spark.conf.get("spark.sql.shuffle.partitions")), frame.rdd.getNumPartitions())
+    parts = 2 * max(int(spark.conf.get("spark.sql.shuffle.partitions")), frame.rdd.getNumPartitions())
     sent = T.StructType(
         [
             T.StructField("part", T.IntegerType()),

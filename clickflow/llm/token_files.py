@@ -137,8 +137,8 @@ class TextEncoder:
     special tokens) and all texts for other tokenizers are encoded whole.
     """
 
-    REMEMBERED = 4_000_000  # parts, at about 40 bytes each
-    TOGETHER = 4 << 20  # bytes of text whose words are looked up at once
+    REMEMBERED = 1_500_000  # parts, at about 40 bytes each
+    TOGETHER = 1 << 20  # bytes of text whose words are looked up at once
 
     def __init__(self, tokenizer_json: str):
         from tokenizers import Tokenizer
