@@ -29,9 +29,11 @@ def connected_components(edges: DataFrame) -> DataFrame:
             )
         before = state
         both = now.union(now.select("b", "a"))
-        least = both.groupBy(F.col("a").alias("of")).agg(F.min("b").alias("low")).select("of", F.least("of", "low").alias("low"))
-        above = both.where("b > a").join(least, F.col("a") == F.col("of")).select(F.col("b").alias("a"), F.col("low").alias("b"))
-        above = above.distinct()
+        hung = (F.col("b").alias("a"), F.col("low").alias("b"))
+        found = F.col("a") == F.col("of")
+        least = both.groupBy(F.col("a").alias("of")).agg(F.min("b").alias("low"))
+        least = least.select("of", F.least("of", "low").alias("low"))
+        above = both.where("b > a").join(least, found).select(*hung).distinct()
         lowest = above.groupBy(F.col("a").alias("of")).agg(F.min("b").alias("low"))
-        below = above.join(lowest, F.col("a") == F.col("of")).where("b <> low").select(F.col("b").alias("a"), F.col("low").alias("b"))
+        below = above.join(lowest, found).where("b <> low").select(*hung)
         now = below.union(lowest).distinct()

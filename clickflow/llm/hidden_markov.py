@@ -36,7 +36,8 @@ def _classes(data: np.ndarray, start: np.ndarray, end: np.ndarray) -> np.ndarray
     """The class of each word, by its last three bytes."""
     code = np.zeros(len(start), np.uint64)
     for k in (1, 2, 3):
-        code = code * np.uint64(257) + np.where(end - k >= start, data[np.maximum(end - k, 0)].astype(np.uint64) + np.uint64(1), np.uint64(0))
+        letter = data[np.maximum(end - k, 0)].astype(np.uint64) + np.uint64(1)
+        code = code * np.uint64(257) + np.where(end - k >= start, letter, np.uint64(0))
     return (mixed(code) % np.uint64(CLASSES)).astype(np.uint16)
 
 
@@ -209,11 +210,13 @@ def _word_counts(sequences: DataFrame) -> DataFrame:
             cuts = np.searchsorted(hashes // width, np.arange(parts + 1))
             some = [(p, a, b) for p, a, b in zip(range(parts), cuts, cuts[1:]) if a < b]
             columns = [pa.array([p for p, _, _ in some], pa.int32()), pa.array([chunk] * len(some))]
-            columns += [pa.array([data[size * a : size * b] for _, a, b in some], pa.binary()) for data, size in ((hashes.tobytes(), 8), (classes, 2), (counts, 4))]
+            for data, size in ((hashes.tobytes(), 8), (classes, 2), (counts, 4)):
+                columns.append(pa.array([data[size * a : size * b] for _, a, b in some], pa.binary()))
             yield pa.RecordBatch.from_arrays(columns, names=names)
 
     def count(rows: pa.Table) -> pa.Table:
-        hashes, classes, counts = (np.frombuffer(b"".join(rows.column(c).to_pylist()), k) for c, k in zip(names[2:], ("<u8", "<u2", "<u4")))
+        kinds = {"hashes": "<u8", "classes": "<u2", "counts": "<u4"}
+        hashes, classes, counts = (np.frombuffer(b"".join(rows.column(c).to_pylist()), k) for c, k in kinds.items())
         _, first, which = np.unique(hashes, return_index=True, return_inverse=True)
         total = np.bincount(which, counts).astype(np.int64)
         by_class = np.stack([np.bincount(classes[first], w, CLASSES + 1) for w in (total, total > 0)]).astype("<i8")
@@ -221,8 +224,12 @@ def _word_counts(sequences: DataFrame) -> DataFrame:
         back = total[which].astype("<i8")
         part = rows.column("part")[0].as_py()
         n = rows.num_rows + 1
-        columns = [pa.array([part] * n, pa.int32()), pa.array([*rows.column("chunk").to_pylist(), None], pa.int64()), pa.nulls(n, pa.binary()), pa.nulls(n, pa.binary()),
-                   pa.array([*(back[a:b].tobytes() for a, b in zip(cuts, cuts[1:])), by_class.tobytes()], pa.binary())]
+        columns = [
+            pa.array([part] * n, pa.int32()),
+            pa.array([*rows.column("chunk").to_pylist(), None], pa.int64()),
+            *[pa.nulls(n, pa.binary())] * 2,
+            pa.array([*(back[a:b].tobytes() for a, b in zip(cuts, cuts[1:])), by_class.tobytes()], pa.binary()),
+        ]
         return pa.table(columns, names=names)
 
     sent = sequences.select("chunk", "hashes", "classes", "counts").mapInArrow(send, schema)
@@ -298,7 +305,7 @@ def score_texts(
     schema = T.StructType(
         [T.StructField(id_col, id_type), T.StructField("train", T.BooleanType()), *[T.StructField(c, T.LongType()) for c in longs],
          *[T.StructField(c, T.DoubleType()) for c in ("base_score", "score")]]
-    )
+    )
 
     def score(texts: pa.Table, counts: pa.Table) -> pa.Table:
         row = texts.to_pylist()[0]

@@ -43,7 +43,7 @@ IBAN_LENGTHS = {
     "ES": 24, "FI": 18, "FR": 27, "GB": 22, "GR": 27, "HR": 21, "HU": 28, "IE": 22, "IL": 23, "IS": 26,
     "IT": 27, "LT": 20, "LU": 20, "LV": 21, "MT": 31, "NL": 18, "NO": 15, "PL": 28, "PT": 25, "RO": 24,
     "SA": 24, "SE": 24, "SI": 19, "SK": 24, "TR": 26,
-}
+}
 
 # Possessive repeats and look-behinds keep each search linear in the text, however long a run of digits is.
 _DOMAIN = re.compile(r"@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+")

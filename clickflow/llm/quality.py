@@ -27,7 +27,7 @@ GOOD = 0.7
 STATISTICS = (
     "log_bytes", "word_length", "longest_word", "upper", "digits", "beyond_ascii", "spaces", "line_breaks",
     "stops", "symbols", "top_symbol", "distinct_words", "repeated_next", "top_word", "repeated_lines", "capitalised",
-)
+)
 
 _BYTE = np.arange(256)
 _UPPER = (_BYTE >= 65) & (_BYTE <= 90)

@@ -7,7 +7,8 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from clickflow.llm import bitslices, credentials, hidden_markov, mixing, overlap, personal_data, quality, similarity, token_files, warc
+from clickflow.llm import bitslices, credentials, hidden_markov, mixing, overlap, personal_data, quality, similarity
+from clickflow.llm import token_files, warc
 
 
 def table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:

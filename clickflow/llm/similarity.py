@@ -101,23 +101,27 @@ def shingle_sets(documents: DataFrame, id_col: str, text_col: str, words: int, p
     )
 
     def packed(columns: dict, ids: pa.DataType) -> pa.RecordBatch:
-        kinds = {"part": pa.int32(), "chunk": pa.int64(), "docs": pa.binary(), "hashes": pa.binary(), "counts": pa.binary(),
-                 "ids": pa.list_(ids), "sizes": pa.list_(pa.int64()), "same": pa.list_(pa.int32())}
-        n = len(columns["part"])
-        return pa.RecordBatch.from_arrays([pa.array(columns.get(c, [None] * n), k) for c, k in kinds.items()], names=list(kinds))
+        kinds = {"part": pa.int32(), "chunk": pa.int64()}
+        kinds |= dict.fromkeys(("docs", "hashes", "counts"), pa.binary())
+        kinds |= {"ids": pa.list_(ids), "sizes": pa.list_(pa.int64()), "same": pa.list_(pa.int32())}
+        absent = [None] * len(columns["part"])
+        arrays = [pa.array(columns.get(c, absent), kind) for c, kind in kinds.items()]
+        return pa.RecordBatch.from_arrays(arrays, names=list(kinds))
 
     def chunk_rows(chunk: int, ids: list, kind: pa.DataType, sets: list[np.ndarray]) -> Iterator[pa.RecordBatch]:
         first: dict[tuple, int] = {}
-        same = []
+        keys = []
         for i, (id_, found) in enumerate(zip(ids, sets)):
-            key = (len(found), int(found.sum(dtype=np.uint64)), int(np.bitwise_xor.reduce(found, initial=np.uint64(0))))
             # Documents without words or id stand for themselves.
-            j = first.setdefault(key, i) if len(found) and id_ is not None else i
-            if ids[i] is not None and ids[i] < ids[j]:
+            key = (None, i)
+            if len(found) and id_ is not None:
+                key = (len(found), int(found.sum(dtype=np.uint64)), int(np.bitwise_xor.reduce(found)))
+            keys.append(key)
+            if key not in first or id_ < ids[first[key]]:
                 first[key] = i
-            same.append(key if len(found) and id_ is not None else i)
-        same = [first[s] if isinstance(s, tuple) else s for s in same]
-        yield packed({"part": [chunk % parts], "chunk": [chunk], "ids": [ids], "sizes": [[len(s) for s in sets]], "same": [same]}, kind)
+        same = [first[key] for key in keys]
+        about = {"part": [chunk % parts], "chunk": [chunk], "ids": [ids], "sizes": [[len(s) for s in sets]], "same": [same]}
+        yield packed(about, kind)
         own = [i for i, j in enumerate(same) if i == j and ids[i] is not None and len(sets[i])]
         if own:
             hashes = np.concatenate([sets[i] for i in own]) & np.uint64(2**48 - 1)
@@ -160,7 +164,7 @@ def shingle_sets(documents: DataFrame, id_col: str, text_col: str, words: int, p
         n = np.minimum(n, 65_535)[which]
         docs = np.frombuffer(_joined(rows, "docs"), np.uint16)
         cuts = np.cumsum([0, *(len(d) // 2 for d in rows.column("docs").to_pylist())])
-        out = {"part": rows.column("part").to_pylist(), "chunk": rows.column("chunk").to_pylist(), "docs": [], "hashes": [], "counts": []}
+        out = {c: rows.column(c).to_pylist() for c in ("part", "chunk")} | {"docs": [], "hashes": [], "counts": []}
         for a, b in zip(cuts, cuts[1:]):
             shared = a + np.flatnonzero(n[a:b] > 1)
             out["docs"].append(docs[shared].tobytes())
@@ -184,9 +188,8 @@ def shingle_sets(documents: DataFrame, id_col: str, text_col: str, words: int, p
         columns = [ids, pa.array(about["sizes"], pa.int64()), ids.take(pa.array(about["same"])), pa.array(shared, pa.binary())]
         return pa.table(columns, names=["id", "n", "same_as", "shared"])
 
-    out = T.StructType(
-        [T.StructField("id", id_type), T.StructField("n", T.LongType()), T.StructField("same_as", id_type), T.StructField("shared", T.BinaryType())]
-    )
+    kinds = {"id": id_type, "n": T.LongType(), "same_as": id_type, "shared": T.BinaryType()}
+    out = T.StructType([T.StructField(name, kind) for name, kind in kinds.items()])
     counted = frame.mapInArrow(send, sent).groupBy("part").applyInArrow(count, sent)
     counted.groupBy("chunk").applyInArrow(collect, out).write.parquet(path := work_path(spark, "shingle-sets"))
     return spark.read.parquet(path)
@@ -304,13 +307,15 @@ def similar_documents(
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             linked = []
-            for n, shared, m, other in zip(*(batch.column(c).to_pylist() for c in ("n", "shared", "first_n", "first_shared"))):
+            pairs = (batch.column(c).to_pylist() for c in ("n", "shared", "first_n", "first_shared"))
+            for n, shared, m, other in zip(*pairs):
                 common = overlap(unpack48(shared), unpack48(other))
                 linked.append(100 * common >= percent * (n + m - common))
-            columns = [batch.column(c) for c in ("id", "n", "shared", "family")]
-            yield pa.RecordBatch.from_arrays([*columns, pa.array(linked, pa.bool_())], names=["id", "n", "shared", "family", "linked"])
+            columns = [*map(batch.column, names[:-1]), pa.array(linked, pa.bool_())]
+            yield pa.RecordBatch.from_arrays(columns, names=names)
 
-    schema = T.StructType([*[members.schema[c] for c in ("id", "n", "shared", "family")], T.StructField("linked", T.BooleanType())])
+    names = ["id", "n", "shared", "family", "linked"]
+    schema = T.StructType([*[members.schema[c] for c in names[:-1]], T.StructField("linked", T.BooleanType())])
     pairs = members.join(first, F.col("family") == F.col("of")).drop("of")
     pairs.mapInArrow(compare, schema).write.parquet(path := work_path(spark, "families"))
     members = spark.read.parquet(path)
@@ -321,7 +326,8 @@ def similar_documents(
     )
     rows = members.join(size.where("sought_blocks > 0"), F.col("family") == F.col("of")).drop("of")
     deal = F.xxhash64("id")
-    every = rows.withColumn("block", F.pmod(deal, "blocks")).withColumn("part", F.explode(F.sequence(F.lit(0), F.col("sought_blocks") - 1)))
+    every = rows.withColumn("block", F.pmod(deal, "blocks"))
+    every = every.withColumn("part", F.explode(F.sequence(F.lit(0), F.col("sought_blocks") - 1)))
     unlike = rows.where("NOT linked").withColumn("part", F.pmod(deal, "sought_blocks"))
     unlike = unlike.withColumn("block", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
     unlike = unlike.toDF(*unlike.columns)  # columns of its own, as both sides come from one table

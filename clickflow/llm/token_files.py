@@ -259,7 +259,7 @@ def write_tokens(
                 starts = at + np.cumsum([0, *sizes])
                 at, n = int(starts[-1]), len(sizes)
                 done.append([batch.column(0), pa.array([path] * n, pa.string()), pa.array([shard] * n, pa.int32()),
-                             pa.array(starts[:-1], pa.int64()), pa.array(sizes, pa.int64())])
+                             pa.array(starts[:-1], pa.int64()), pa.array(sizes, pa.int64())])
             writer.close()
         # Only now is the file in place.
         for columns in done:

@@ -139,7 +139,8 @@ def normalise_archives(spark: SparkSession, source: str, folder: str) -> DataFra
     """
     make_folder(folder)
     paths = spark.read.format("binaryFile").load(source).select("path")
-    kinds = {"archive": pa.string(), "offset": pa.int64(), "length": pa.int64(), "record_id": pa.string(), "record_type": pa.string()}
+    kinds = {"archive": pa.string(), "offset": pa.int64(), "length": pa.int64()}
+    kinds |= {"record_id": pa.string(), "record_type": pa.string()}
 
     def rewrite(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for path in (p for batch in batches for p in batch.column(0).to_pylist()):
@@ -197,7 +198,7 @@ def read_records(index: DataFrame, payloads: bool = True) -> DataFrame:
                 else:
                     payload = None
                 rows.append((fields["warc-record-id"], fields["warc-type"], fields.get("warc-refers-to"), digest, size,
-                             payload if payloads else None))
+                             payload if payloads else None))
             columns = [pa.array(c, k) for c, k in zip(zip(*rows), kinds)]
             yield pa.RecordBatch.from_arrays(columns, names=schema.fieldNames())
 
