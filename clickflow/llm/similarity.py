@@ -34,7 +34,9 @@ PERCENT = 80  # least share of the union that two linked documents have in commo
 # Documents are read in chunks of about this many bytes or so many rows.
 CHUNK_BYTES, CHUNK_ROWS = 4 << 20, 60_000
 # Members of a family that are searched in one task, and documents they are searched for.
-MEMBERS, SOUGHT = 4000, 200
+MEMBERS, SOUGHT = 4000, 1000
+# With at most this many documents in families, their family is sent to every task (some 20 MB).
+FEW = 1_000_000
 
 _STEP = np.uint64(0x9E3779B97F4A7C15)
 
@@ -214,7 +216,7 @@ def _candidates(sets: DataFrame, percent: int) -> DataFrame:
     rows.write.parquet(path := work_path(sets.sparkSession, "rare-shingles"))
     rows = sets.sparkSession.read.parquet(path)
     first = rows.groupBy(F.col("hash").alias("of")).agg(F.min("id").alias("b"), F.count("*").alias("n")).where("n > 1")
-    return rows.join(first, F.col("hash") == F.col("of")).select(F.col("id").alias("a"), "b").distinct()
+    return rows.join(first, F.col("hash") == F.col("of")).select(F.col("id").alias("a"), "b")
 
 
 def overlap(a: np.ndarray, b: np.ndarray) -> int:
@@ -299,6 +301,8 @@ def similar_documents(
     sets = shingle_sets(documents, id_col, text_col, words, percent)
     able = sets.where("shared IS NOT NULL AND id = same_as").select("id", "n", "shared")
     families = connected_components(_candidates(able, percent)).select(F.col("id").alias("of"), F.col("component").alias("family"))
+    if families.count() <= FEW:
+        families = F.broadcast(families)  # so that the sets stay where they are
     members = able.join(families, F.col("id") == F.col("of")).drop("of")
     first = members.where("id = family").select(
         F.col("family").alias("of"), F.col("n").alias("first_n"), F.col("shared").alias("first_shared")
