@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -118,6 +120,43 @@ def app_category_daily(landed: DataFrame) -> DataFrame:
     )
 
 
+def action_funnel(landed: DataFrame, actions: Sequence[str], days: int = 7) -> DataFrame:
+    """Users who took the first 1, 2, ... of ``actions`` in that order, each later than the one before, within ``days``.
+
+    For every row that completes a step, the latest start of a way there is
+    carried along; the step counts if that start is recent enough. A way of at
+    most ``days`` lies in two neighbouring stretches of that length, so a
+    user's history is split by them, and however long it is, it isn't put in
+    order by one task.
+    """
+    span = days * 24 * 3600 * MICROS_PER_SECOND
+    rows = landed.where(F.col("event_action").isin(*actions) & F.col("user_id").isNotNull() & F.col("event_time").isNotNull())
+    rows = rows.select("user_id", F.unix_micros("event_time").alias("at"), "event_action").distinct()
+    own = floor_div(F.col("at"), span)
+    rows = rows.withColumn("stretch", F.explode(F.array(own - 1, own)))
+    earlier = Window.partitionBy("user_id", "stretch").orderBy("at").rangeBetween(Window.unboundedPreceding, -1)
+    for k, action in enumerate(actions):
+        start = F.max(f"start{k - 1}").over(earlier) if k else F.col("at")
+        rows = rows.withColumn(f"start{k}", F.when(F.col("event_action") == action, start))
+    reached = [F.max(F.coalesce(F.col("at") - F.col(f"start{k}") <= span, F.lit(False))).alias(f"step{k}") for k in range(len(actions))]
+    counts = rows.groupBy("user_id").agg(*reached).agg(*[F.count_if(f"step{k}").alias(f"users{k}") for k in range(len(actions))])
+    steps = [
+        F.struct(F.lit(k + 1).alias("step"), F.lit(action).alias("event_action"), F.col(f"users{k}").alias("users"))
+        for k, action in enumerate(actions)
+    ]
+    return counts.select(F.inline(F.array(*steps)))
+
+
+def user_retention(landed: DataFrame) -> DataFrame:
+    """Users by the UTC day that they were first seen on, and the days after it on which they were active."""
+    seen = landed.where("user_id IS NOT NULL AND event_time IS NOT NULL")
+    active = seen.select("user_id", utc_date(F.col("event_time")).alias("day")).distinct()
+    # One row for each user and day, so a busy user has no more than others.
+    cohort = F.min("day").over(Window.partitionBy("user_id"))
+    days = active.withColumn("cohort_date", cohort)
+    return days.groupBy("cohort_date", F.date_diff("day", "cohort_date").alias("days_later")).agg(F.count("*").alias("users"))
+
+
 def audit(snapshot: DataFrame) -> DataFrame:
     """One row per column: position, name, type, nullability and row count.
 

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from clickflow.operators import metrics, reports
+from clickflow.operators import metrics, reports, upkeep
 from clickflow.operators.enrich import enrich, per_user_metrics
 from clickflow.functions.times import hours_from
 from clickflow.operators.horizon import horizon, within_horizon
@@ -16,6 +16,7 @@ from clickflow.sources.tables import read_landed, read_snapshot, refuse_overlap,
 SCAN_START = "2026-02-10"
 SCAN_END = "2026-02-12"
 TOP_K = 3
+FUNNEL = ("page_open", "add_to_cart", "purchase")
 PREVIEW_ROWS = 50
 
 
@@ -159,6 +160,23 @@ def app_category_daily(spark: SparkSession, tables_dir: str) -> DataFrame:
     return reports.app_category_daily(read_landed(spark, table(tables_dir, "landed_events")))
 
 
+def action_funnel(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Users who open a page, then fill a cart, then buy, within a week."""
+    return reports.action_funnel(read_landed(spark, table(tables_dir, "landed_events")), FUNNEL)
+
+
+def user_retention(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Users by first day seen and number of days until they are active again."""
+    return reports.user_retention(read_landed(spark, table(tables_dir, "landed_events")))
+
+
+def deduplicate_landed(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """A clean copy of the landed table, with each event once."""
+    target = work_path(spark, "deduplicated")
+    upkeep.write_deduplicated(read_landed(spark, table(tables_dir, "landed_events")), target)
+    return read_landed(spark, target)
+
+
 def scan_landed(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The landed table for 2026-02-10 to 2026-02-12, with its date column."""
     return read_landed(spark, table(tables_dir, "landed_events"), SCAN_START, SCAN_END)

@@ -380,6 +380,33 @@ SELECT CAST(event_time AT TIME ZONE 'UTC' AS DATE) AS day, app_name, event_categ
 FROM landed_events GROUP BY ALL
 """
 
+ACTION_FUNNEL = """
+WITH t AS (SELECT DISTINCT user_id, event_time, event_action FROM landed_events
+           WHERE user_id IS NOT NULL AND event_time IS NOT NULL AND event_action IN ('page_open', 'add_to_cart', 'purchase')),
+a AS (SELECT user_id, event_time AS first FROM t WHERE event_action = 'page_open'),
+b AS (SELECT a.user_id, t.event_time AS reached, max(first) AS first FROM a JOIN t USING (user_id)
+      WHERE event_action = 'add_to_cart' AND t.event_time > first GROUP BY ALL),
+c AS (SELECT b.user_id, t.event_time AS reached, max(first) AS first FROM b JOIN t USING (user_id)
+      WHERE event_action = 'purchase' AND t.event_time > reached GROUP BY ALL)
+SELECT 1 AS step, 'page_open' AS event_action, CAST(count(DISTINCT user_id) AS BIGINT) AS users FROM a
+UNION ALL SELECT 2, 'add_to_cart', count(DISTINCT user_id) FROM b WHERE epoch_us(reached) - epoch_us(first) <= 604800000000
+UNION ALL SELECT 3, 'purchase', count(DISTINCT user_id) FROM c WHERE epoch_us(reached) - epoch_us(first) <= 604800000000
+"""
+
+USER_RETENTION = """
+WITH d AS (SELECT DISTINCT user_id, CAST(event_time AT TIME ZONE 'UTC' AS DATE) AS day FROM landed_events
+           WHERE user_id IS NOT NULL AND event_time IS NOT NULL),
+f AS (SELECT user_id, min(day) AS cohort_date FROM d GROUP BY user_id)
+SELECT cohort_date, CAST(day - cohort_date AS INTEGER) AS days_later, CAST(count(*) AS BIGINT) AS users
+FROM d JOIN f USING (user_id) GROUP BY ALL
+"""
+
+DEDUPLICATE_LANDED = """
+WITH e AS (SELECT event_time, user_id, app_name, event_action, event_category, event_value FROM landed_events)
+SELECT DISTINCT *, CAST(event_time AT TIME ZONE 'UTC' AS DATE) AS event_date FROM e WHERE event_time IS NOT NULL
+UNION ALL SELECT *, NULL FROM e WHERE event_time IS NULL
+"""
+
 # Result names of the jobs and the SQL stating each one.
 BY_JOB = {
     "enrich_events": ENRICH_EVENTS,
@@ -399,6 +426,9 @@ BY_JOB = {
     "scan_landed": SCAN_LANDED,
     "user_sessions": USER_SESSIONS,
     "app_category_daily": APP_CATEGORY_DAILY,
+    "action_funnel": ACTION_FUNNEL,
+    "user_retention": USER_RETENTION,
+    "deduplicate_landed": DEDUPLICATE_LANDED,
     "audit_snapshot": AUDIT_SNAPSHOT,
     "snapshot_preview": SNAPSHOT_PREVIEW,
     "encode_events": ENCODE_EVENTS,

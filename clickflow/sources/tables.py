@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from clickflow.schema import LANDED_SCHEMA, MESSAGE_SCHEMA, REQUEST_SCHEMA
 from clickflow.session import use_micros_timestamps
+from clickflow.sources.rewrites import read_current
 
 
 def _as_date(value) -> dt.date | None:
@@ -31,9 +32,10 @@ def read_landed(spark: SparkSession, root: str, start=None, end=None) -> DataFra
     becomes a filter on ``event_date``: on a date-partitioned table Spark
     reads only the partitions in range, on a flat file it skips row groups.
     With any bound, rows with a NULL date drop out; with none, all rows stay.
-    Only files the landing job committed are read.
+    Only files the landing job committed are read, or what they were merged
+    into (see :mod:`clickflow.sources.rewrites`).
     """
-    df = spark.read.schema(LANDED_SCHEMA).parquet(root)
+    df = read_current(spark, root, LANDED_SCHEMA)
     start, end = _as_date(start), _as_date(end)
     if start is not None:
         df = df.where(F.col("event_date") >= F.lit(start))
@@ -88,7 +90,7 @@ def write_snapshot(df: DataFrame, target: str, num_files: int | None = None, sou
 
 def read_snapshot(spark: SparkSession, path: str, view: str | None = None) -> DataFrame:
     """The published snapshot as its files hold it; with ``view`` it is also registered for SQL."""
-    df = spark.read.parquet(path)
+    df = read_current(spark, path, spark.read.parquet(path).schema)
     if view:
         df.createOrReplaceTempView(view)
     return df
