@@ -4,9 +4,10 @@ Every shingle of the corpus is counted first. A document that shares too few
 of its shingles with any other can have no partner; in most corpora that
 settles nearly all of them. The rest are matched by their rarest shared
 shingles (a pair that is similar enough has one in common there) into
-families, and links are confirmed within a family: against its first member,
-and for documents unlike that one by a search of inverted lists for those
-that occur often enough (the DivideSkip algorithm).
+families. Links are found within a family by searching inverted lists for the
+documents that occur in enough of them (the DivideSkip algorithm): first the
+lists of the family's first member, then, for documents unlike that one, those
+of all members.
 """
 
 from __future__ import annotations
@@ -35,6 +36,8 @@ PERCENT = 80  # least share of the union that two linked documents have in commo
 CHUNK_BYTES, CHUNK_ROWS = 4 << 20, 60_000
 # Members of a family that are searched in one task, and documents they are searched for.
 MEMBERS, SOUGHT = 4000, 1000
+# Documents that are compared with the first of their families at once.
+COMPARED = 256
 # With at most this many documents in families, their family is sent to every task (some 20 MB).
 FEW = 1_000_000
 
@@ -219,8 +222,22 @@ def _candidates(sets: DataFrame, percent: int) -> DataFrame:
     return rows.join(first, F.col("hash") == F.col("of")).select(F.col("id").alias("a"), "b")
 
 
-def overlap(a: np.ndarray, b: np.ndarray) -> int:
-    return len(np.intersect1d(a, b, assume_unique=True))
+class InvertedLists:
+    """For each shingle, the numbers of the sets that have it."""
+
+    def __init__(self, sets: list[np.ndarray]):
+        hashes = np.concatenate(sets)
+        order = np.argsort(hashes, kind="stable")
+        self.keys, starts = np.unique(hashes[order], return_index=True)
+        self.bounds = np.append(starts, len(hashes))
+        self.numbers = np.repeat(np.arange(len(sets)), [len(s) for s in sets])[order].tolist()
+
+    def of(self, shingles: np.ndarray) -> list[list[int]]:
+        """The lists of those ``shingles`` that a set has."""
+        at = np.searchsorted(self.keys, shingles)
+        shingles, at = shingles[at < len(self.keys)], at[at < len(self.keys)]
+        at = at[self.keys[at] == shingles]
+        return [self.numbers[a:b] for a, b in zip(self.bounds[at].tolist(), self.bounds[at + 1].tolist())]
 
 
 def occurring(lists: list[list[int]], least: int) -> Iterator[tuple[int, int]]:
@@ -262,17 +279,10 @@ def links_between(sought: list[tuple], members: list[tuple], percent: int) -> li
         return x
 
     wanted = np.unique(np.concatenate([s[2] for s in sought]))
-    hashes = np.concatenate([m[2] for m in members])
-    rows = np.repeat(np.arange(len(members)), [len(m[2]) for m in members])
-    known = np.isin(hashes, wanted)
-    hashes, rows = hashes[known], rows[known]
-    order = np.argsort(hashes, kind="stable")
-    keys, starts = np.unique(hashes[order], return_index=True)
-    lists = dict(zip(keys.tolist(), map(np.ndarray.tolist, np.split(rows[order], starts[1:]))))
+    lists = InvertedLists([m[2][np.isin(m[2], wanted)] for m in members])
     out = []
     for id_, n, shingles, group in sought:
-        own = [lists[h] for h in shingles.tolist() if h in lists]
-        for row, common in occurring(own, least_overlap(n, percent)):
+        for row, common in occurring(lists.of(shingles), least_overlap(n, percent)):
             other, m, _, other_group = members[row]
             a, b = root(("group", group)), root(("group", other_group))
             if a != b and 100 * common >= percent * (n + m - common):
@@ -309,13 +319,17 @@ def similar_documents(
     )
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for part in (batch.slice(at, COMPARED) for batch in batches for at in range(0, batch.num_rows, COMPARED)):
+            rows = list(zip(*(part.column(c).to_pylist() for c in ("id", "n", "shared", "family", "first_n"))))
+            firsts = dict(zip(part.column("family").to_pylist(), part.column("first_shared").to_pylist()))
+            number = {family: k for k, family in enumerate(firsts)}
+            lists = InvertedLists([unpack48(shared) for shared in firsts.values()])
             linked = []
-            pairs = (batch.column(c).to_pylist() for c in ("n", "shared", "first_n", "first_shared"))
-            for n, shared, m, other in zip(*pairs):
-                common = overlap(unpack48(shared), unpack48(other))
-                linked.append(100 * common >= percent * (n + m - common))
-            columns = [*map(batch.column, names[:-1]), pa.array(linked, pa.bool_())]
+            for id_, n, shared, family, m in rows:
+                found = () if id_ == family else occurring(lists.of(unpack48(shared)), least_overlap(n, percent))
+                common = dict(found).get(number[family], 0)
+                linked.append(id_ == family or 100 * common >= percent * (n + m - common))
+            columns = [*map(part.column, names[:-1]), pa.array(linked, pa.bool_())]
             yield pa.RecordBatch.from_arrays(columns, names=names)
 
     names = ["id", "n", "shared", "family", "linked"]
