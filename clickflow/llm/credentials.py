@@ -12,6 +12,7 @@ from __future__ import annotations
 
 import math
 import re
+from bisect import bisect_right
 from collections.abc import Iterator
 
 from pyspark.sql import DataFrame
@@ -38,9 +39,13 @@ _ASSIGN = re.compile(
 )
 _ACCESS = re.compile(r"AKIA[A-Z0-9]+")
 _HEX = re.compile(r"(?<![0-9a-f])[0-9a-f]{32,}")
+# A quoted value goes up to its closing quote on the same line. It is only looked at, so that the search goes on
+# inside it: a quote that was never closed must not hide the next value.
 _CONTEXT = re.compile(
     r"""(?i:pass(?:word|wd|phrase|code)?|pwd|secret|token|(?:api|access|private)[_ -]?key|credentials?)"""
-    r"""["']?[ \t]{0,4}[:=][ \t]{0,4}["']?([^\s"'<>|,;]{6,})""",
+    r"""["']?[ \t]{0,4}[:=][ \t]{0,4}"""
+    r"""(?:(?="([^"\\\r\n]*+(?:\\[^\r\n][^"\\\r\n]*+)*+)")|(?='([^'\\\r\n]*+(?:\\[^\r\n][^'\\\r\n]*+)*+)')"""
+    r"""|["']?([^\s"'<>|,;]{6,}))""",
     re.ASCII,
 )
 _DATE = re.compile(r"(?:19|20)[0-9]{2}(?:[-/.]?[01][0-9][-/.]?[0-3][0-9])?|[0-3][0-9][-/.]?[01][0-9][-/.]?(?:19|20)[0-9]{2}")
@@ -106,14 +111,15 @@ def _found(text: str) -> Iterator[Span]:
         for m in pattern.finditer(text):
             if m.end() - m.start() >= least:
                 yield kind, *m.span(), guesses(m[0])
-    at = reach = 0
+    starts, reach = [start for start, _ in assigned], 0
     for m in _CONTEXT.finditer(text):
-        while at < len(assigned) and assigned[at][0] < m.end():
-            reach = max(reach, assigned[at][1])
-            at += 1
-        # Unless an assignment was found there already, or covers only part of the value.
-        if (reach <= m.start(1) or reach < m.end(1)) and (score := guesses(m[1])) >= HARD:
-            yield "credential", *m.span(1), score
+        start, end = m.span(m.lastindex)
+        before = bisect_right(starts, start)
+        # Unless an assignment or another value that was found covers all of it.
+        covered = max(reach, assigned[before - 1][1] if before else 0)
+        if covered < end and (score := guesses(m[m.lastindex])) >= HARD:
+            reach = end
+            yield "credential", start, end, score
 
 
 def secrets_in(text: str) -> list[Span]:
