@@ -88,8 +88,19 @@ def read_current(spark: SparkSession, root: str, schema: StructType) -> DataFram
 
 
 def replaced_files(spark: SparkSession, root: str) -> list[str]:
-    """Files of the table that no new reader opens."""
-    return [f"{root}/{name}" for name in sorted((_index(spark, root) or (set(), set()))[0])]
+    """Files of the table that no new reader opens, and those that a run which was cut off left behind.
+
+    Ask while no rewrite of the table is running: its files are in no index yet.
+    """
+    replaced, new = _index(spark, root) or (set(), set())
+    files, data = _hadoop_path(spark, f"{root}/{SIDE}/data")
+    written = []
+    if files.exists(data):
+        found = files.listFiles(data, True)
+        while found.hasNext():
+            written.append(found.next().getPath().toUri().toString())
+    left = {name for name in _within(spark, root, written) if name.endswith(".parquet")} - new
+    return [f"{root}/{name}" for name in sorted(replaced | left)]
 
 
 def _rewrite(

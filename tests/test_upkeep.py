@@ -2,13 +2,16 @@
 
 import datetime as dt
 from collections import Counter
+from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 
 from clickflow.functions.messages import encode
 from clickflow.operators import reports, upkeep
 from clickflow.plans.enrichment import run_enrichment
 from clickflow.schema import LANDED_SCHEMA
+from clickflow.sources import rewrites
 from clickflow.sources.rewrites import replaced_files
 from clickflow.sources.tables import read_landed, read_snapshot
 from clickflow.sources.topic import FolderTopic, as_records, publish, read_stream
@@ -33,6 +36,10 @@ def files_by_date(frame):
     return dict(rows)
 
 
+def holds(file, user):
+    return user in pq.ParquetFile(file).read(["user_id"])["user_id"].to_pylist()
+
+
 @pytest.fixture
 def landed(spark, tmp_path):
     """A table of three small files a date, with repeats, NULLs and an empty row."""
@@ -88,6 +95,23 @@ def test_erased_users_are_gone_from_both_tables(spark, landed, tmp_path):
         assert bag(read_snapshot(spark, snapshot)) == Counter({r: n for r, n in enriched.items() if r[user] != 7})
 
 
+def test_every_file_that_still_holds_an_erased_user_is_listed(spark, landed, tmp_path, monkeypatch):
+    snapshot = str(tmp_path / "snapshot")
+    run_enrichment(spark, landed, snapshot)
+
+    def cut_off():
+        raise InterruptedError
+
+    with monkeypatch.context() as patched:
+        patched.setattr(rewrites.time, "time_ns", cut_off)
+        with pytest.raises(InterruptedError):
+            upkeep.compact_landed(spark, landed, "2026-02-03")
+    upkeep.erase_users(spark, landed, snapshot, [7])
+    for root in (landed, snapshot):
+        holding = {str(f) for f in Path(root).rglob("*.parquet") if f.is_file() and "index" not in f.parts and holds(f, 7)}
+        assert holding and holding <= set(replaced_files(spark, root))
+
+
 def test_erasing_the_only_user_leaves_an_empty_table(spark, tmp_path):
     root, snapshot = str(tmp_path / "landed"), str(tmp_path / "snapshot")
     spark.createDataFrame([event(at(1), 7)], LANDED_SCHEMA).write.partitionBy("event_date").parquet(root)
