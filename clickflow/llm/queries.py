@@ -7,8 +7,8 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from clickflow.llm import bitslices, credentials, hidden_markov, mixing, overlap, personal_data, quality, similarity
-from clickflow.llm import token_files, warc
+from clickflow.llm import alignment, bitslices, credentials, hidden_markov, mixing, overlap, periodicity
+from clickflow.llm import personal_data, quality, similarity, token_files, toxicity, warc
 
 
 def table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
@@ -87,9 +87,52 @@ def quality_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
-def tokenizer_path() -> str:
-    """The byte-level tokenizer in the folder that TOKENIZER_DIR names."""
-    return os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+def toxicity_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How likely every document is toxic, and its toxic passages, learned from three quarters of the labels."""
+    documents, labels = (table(spark, tables_dir, name) for name in ("documents", "labels"))
+    model = toxicity.learn_toxicity(documents, labels.where(crc32_of_id() % 4 != 2))
+    return toxicity.score_toxicity(documents, model).select(
+        "doc_id",
+        (crc32_of_id() % 4 == 2).alias("held_out"),
+        "score",
+        (F.col("score") >= toxicity.TOXIC).cast("int").alias("predicted"),
+        "passages",
+    )
+
+
+def run_report(documents: DataFrame) -> DataFrame:
+    """The longest periodic run of each text, and digests of all runs and of the text without the repeats."""
+    # The greatest struct: the longest run, of those the first, of those the one with the shortest period.
+    order = F.transform(
+        "runs", lambda r: F.struct(r["length"], (-r["start"]).alias("start"), (-r["period"]).alias("period"))
+    )
+    listed = F.transform("runs", lambda r: F.concat(F.concat_ws(",", r["start"], r["length"], r["period"]), F.lit("\n")))
+    found = periodicity.collapse_runs(documents).withColumn("top", F.array_max(order))
+    return found.select(
+        "doc_id",
+        F.size("runs").cast("long").alias("n_runs"),
+        (-F.col("top.start")).alias("start"),
+        F.col("top.length").alias("length"),
+        (-F.col("top.period")).alias("period"),
+        F.expr("1000 * top.length DIV -top.period").alias("exponent_milli"),
+        F.sha2(F.concat_ws("", listed).cast("binary"), 256).alias("runs_sha256"),
+        F.sha2(F.col("collapsed").cast("binary"), 256).alias("collapsed_sha256"),
+    )
+
+
+def tokenizer_path(name: str = "byte_bpe_50k.json") -> str:
+    """A tokenizer, by default the byte-level one, in the folder that TOKENIZER_DIR names."""
+    return os.path.join(os.environ["TOKENIZER_DIR"], name)
+
+
+def aligned_tokens(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How the tokens of two tokenizers line up in every document, and how usual its links are in all of them."""
+    documents = table(spark, tables_dir, "documents")
+    aligned = alignment.align_tokens(documents, tokenizer_path(), tokenizer_path("piece_bpe_32k.model"))
+    digest = F.when(F.col("groups") == "", "").otherwise(F.sha2(F.col("groups").cast("binary"), 256))
+    return alignment.rate_links(aligned.withColumn("groups_sha256", digest).drop("groups")).select(
+        "doc_id", *alignment.COUNTS, "n_best", "count_sum", "groups_sha256"
+    )
 
 
 def written_tokens(documents: DataFrame) -> DataFrame:

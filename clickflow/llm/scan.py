@@ -5,6 +5,7 @@ from __future__ import annotations
 from collections.abc import Callable, Iterable, Iterator
 
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -26,6 +27,17 @@ _ARROW_SPANS = pa.list_(
 )
 
 
+def in_parts(batches: Iterator[pa.RecordBatch], most_bytes: int, text: int = 1) -> Iterator[pa.RecordBatch]:
+    """The rows of ``batches`` in parts of about ``most_bytes`` of the column numbered ``text``; one row at least."""
+    for batch in batches:
+        first, size = 0, 0
+        for k, n in enumerate(pc.binary_length(batch.column(text)).to_pylist(), 1):
+            size += n or 0
+            if size > most_bytes or k == batch.num_rows:
+                yield batch.slice(first, k - first)
+                first, size = k, 0
+
+
 def find_spans(
     documents: DataFrame, finder: Callable[[str], Iterable[Span]], id_col: str, text_col: str
 ) -> DataFrame:
