@@ -16,9 +16,9 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructField, StructType, VariantType
+from pyspark.sql.types import StringType, StructField, StructType
 
-from clickflow.functions.times import epoch_seconds_instant, iso_text_instant
+from clickflow.functions.times import epoch_seconds_instant, iso_text_instant, usual_text_instant
 from clickflow.schema import EVENT_COLUMNS, EVENT_SCHEMA
 
 CORRUPT_COLUMN = "_corrupt_record"
@@ -30,7 +30,7 @@ _ENCODE_OPTIONS = {
     "ignoreNullFields": "false",
 }
 
-_DECODE_OPTIONS = {"mode": "PERMISSIVE"}
+_DECODE_OPTIONS = {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": CORRUPT_COLUMN}
 
 
 def message_text(*fields: Column) -> Column:
@@ -46,28 +46,37 @@ def encode(df: DataFrame, column: str = "message") -> DataFrame:
     return df.withColumn(column, message_text(*[F.col(c) for c in EVENT_COLUMNS]))
 
 
-def _decode_schema(keep_corrupt: bool) -> StructType:
-    """The event fields as read: event_time keeps whatever JSON value it holds."""
-    fields = [StructField(f.name, VariantType()) if f.name == "event_time" else f for f in EVENT_SCHEMA.fields]
-    return StructType([*fields, StructField(CORRUPT_COLUMN, StringType(), True)] if keep_corrupt else fields)
+def _decode_schema() -> StructType:
+    """The event fields as read: event_time keeps the text of whatever JSON value it holds."""
+    fields = [StructField(f.name, StringType()) if f.name == "event_time" else f for f in EVENT_SCHEMA.fields]
+    return StructType([*fields, StructField(CORRUPT_COLUMN, StringType())])
 
 
-def is_one_object(text: Column) -> Column:
-    """True when ``text`` is a single JSON object, with nothing before or after it.
+def _closes_once(text: Column) -> Column:
+    """True when ``text`` starts an object and its only closing brace is its last character.
 
-    The JSON reader stops at the end of the first value, so the text is also
-    read as the first of two items of an array: more text after the object
-    makes that fail or gives another number of items.
+    Such text is a single object if it can be read at all: nothing can follow.
     """
-    items = F.json_array_length(F.concat(F.lit("["), text, F.lit(",0]")))
-    return F.coalesce(text.rlike(r"^\s*\{") & text.rlike(r"\}\s*\z") & (items == 2), F.lit(False))
+    return F.startswith(F.ltrim(text), F.lit("{")) & (F.instr(text, "}") == F.length(text))
+
 
+def _is_one_item(text: Column) -> Column:
+    """The same for any object: read as the first of two array items, it leaves a mark of its own text as the second."""
+    mark = F.xxhash64(text).cast("string")
+    items = F.concat(F.lit("["), text, F.lit(',"'), mark, F.lit('"]'))
+    alone = (F.json_array_length(items) == 2) & (F.get_json_object(items, "$[1]") == mark)
+    return F.coalesce(text.rlike(r"^\s*\{") & alone, F.lit(False))
 
-def _event_time(value: Column, kind: Column) -> Column:
-    """The instant that a JSON value of type ``kind`` names, or NULL."""
-    return F.when(kind == "STRING", iso_text_instant(F.try_variant_get(value, "$", "string"))).when(
-        kind == "BIGINT", epoch_seconds_instant(F.try_variant_get(value, "$", "decimal(38,6)"))
-    )
+
+def is_one_object(text: Column, readable: Column) -> Column:
+    """True when ``text`` is a single JSON object, with nothing before or after it.
+
+    The JSON reader stops at the end of the first value, so what follows needs
+    a look of its own. ``readable`` says that the reader took the first value
+    without a fault; then most texts are settled by their braces alone, and
+    only the others are read again.
+    """
+    return F.coalesce(readable & _closes_once(text), F.lit(False)) | _is_one_item(text)
 
 
 def decode(df: DataFrame, value: str = "value", keep: tuple[str, ...] = (), keep_corrupt: bool = False) -> DataFrame:
@@ -81,22 +90,20 @@ def decode(df: DataFrame, value: str = "value", keep: tuple[str, ...] = (), keep
     when it is not one JSON object or when a known key holds a value its field
     cannot take. A number in ``event_time`` is never corrupt.
     """
-    options = dict(_DECODE_OPTIONS)
-    if keep_corrupt:
-        options["columnNameOfCorruptRecord"] = CORRUPT_COLUMN
     text = F.col(value).cast("string")
-    parsed = df.select(*keep, text.alias("_text")).select(
-        *keep,
-        "_text",
-        F.when(is_one_object(F.col("_text")), F.from_json("_text", _decode_schema(keep_corrupt), options)).alias("_event"),
-    )
-    typed = parsed.withColumn("_kind", F.schema_of_variant("_event.event_time"))
-    time = _event_time(F.col("_event.event_time"), F.col("_kind"))
-    staged = typed.withColumn("_time", time)
+    read = df.select(*keep, text.alias("_text")).withColumn("_read", F.from_json("_text", _decode_schema(), _DECODE_OPTIONS))
+    whole = is_one_object(F.col("_text"), F.col(f"_read.{CORRUPT_COLUMN}").isNull())
+    parsed = read.select(*keep, "_text", F.when(whole, F.col("_read")).alias("_event"))
+    given = F.col("_event.event_time")
+    # No number looks like a date, so only what isn't one is read again, for its JSON type.
+    other = F.when(given.isNotNull(), F.from_json("_text", "event_time variant")["event_time"])
+    kind = F.schema_of_variant(other)
+    number = epoch_seconds_instant(F.try_variant_get(other, "$", "decimal(38,6)"))
+    time = F.coalesce(usual_text_instant(given), iso_text_instant(given), F.when(kind == "BIGINT", number))
+    staged = parsed.withColumn("_time", time)
     fields = [(F.col("_time") if c == "event_time" else F.col(f"_event.{c}")).alias(c) for c in EVENT_COLUMNS]
     if keep_corrupt:
-        number = F.col("_kind").isin("BIGINT", "DOUBLE", "VOID") | F.startswith("_kind", F.lit("DECIMAL"))
-        bad_time = F.col("_kind").isNotNull() & ~number & F.col("_time").isNull()
+        bad_time = F.col("_time").isNull() & ~(kind.isin("BIGINT", "DOUBLE", "VOID") | kind.startswith("DECIMAL"))
         not_an_object = F.col("_event").isNull() & (F.col("_text") != "")
         corrupt = F.when(bad_time | not_an_object, F.col("_text")).otherwise(F.col(f"_event.{CORRUPT_COLUMN}"))
         fields.append(corrupt.alias(CORRUPT_COLUMN))
@@ -109,5 +116,6 @@ def corrupt_messages(df: DataFrame, value: str = "value", keep: tuple[str, ...]
     NULL and empty values, ``{}``, missing or unknown keys and explicit nulls
     are clean; so is any JSON value in a string field.
     """
-    decoded = decode(df, value=value, keep=(*keep, value), keep_corrupt=True)
-    return decoded.where(F.col(CORRUPT_COLUMN).isNotNull()).select(*keep, F.col(value).cast("string").alias("value"))
+    decoded = decode(df, value=value, keep=keep, keep_corrupt=True)
+    # Exploding drops the clean records after decoding them once; a filter would be pushed below and decode them twice.
+    return decoded.select(*keep, F.explode(F.array_compact(F.array(CORRUPT_COLUMN))).alias("value"))

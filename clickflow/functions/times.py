@@ -79,6 +79,12 @@ def floor_div(numerator: Column, divisor: int) -> Column:
     return F.call_function("div", numerator - F.pmod(numerator, F.lit(divisor)), F.lit(divisor))
 
 
+def usual_text_instant(text: Column) -> Column:
+    """The instant named by ``YYYY-MM-DD HH:MM:SS`` text in UTC, with or without a fraction; other text is NULL."""
+    usual = text.rlike(r"^\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2}(\.\d+)?\z")
+    return F.when(usual, F.concat(text, F.lit("Z")).try_cast("timestamp"))
+
+
 def iso_text_instant(text: Column) -> Column:
     """The instant named by ISO date-time text; zone-less text is UTC, other text NULL.
 

@@ -100,3 +100,30 @@ def test_corrupt_flags(spark):
     df = spark.createDataFrame(texts, "offset string, value string").withColumn("partition", F.lit(0))
     flagged = {r.offset for r in corrupt_messages(df).collect()}
     assert flagged == {name for name, _ in texts if name.startswith("bad")}
+
+
+def test_text_beside_the_object_gives_only_nulls(spark):
+    bodies = [
+        '{"user_id":1},0],{"user_id":2}', '{"user_id":1},{"user_id":2}', '{"user_id":1}{"user_id":2}', '{"user_id":1} x',
+        '{"user_id":1}]', '{"user_id":1}}', '{"user_id":1},"a":{"b":2}', '{"user_id":1}],"a":[{}', '[{"user_id":1}]', '{"user_id":1',
+        'x{"user_id":1}', '{"user_id":1,"app_name":x}', "1}", '{"user_id":1},"0"],{}', "}", "",
+    ]
+    clean = ['{"user_id":1}', ' \n{"user_id":1}\t\n ', '{"user_id":1,"app_name":"}"}', '{"user_id":1,"more":{"a":{}}}', '{"user_id":1, "a":"{"}']
+    df = spark.createDataFrame([(b,) for b in bodies + clean], "value string")
+    rows = {r.value: r for r in decode(df, keep=("value",)).collect()}
+    assert [b for b in bodies if any(v is not None for v in rows[b][1:])] == []
+    assert [rows[b].user_id for b in clean] == [1] * len(clean)
+    assert {r.value for r in corrupt_messages(df, keep=()).collect()} == {b for b in bodies if b}
+
+
+def test_times_of_every_kind(spark):
+    times = {
+        '"2026-02-02 10:00:00"': 0, '"2026-02-02 10:00:00.500000"': 0.5, '"2026-02-02T12:00+02:00"': 0, '"2026-02-02T10:00:00Z"': 0,
+        "1770026400": 0, '"1770026400"': None, "1770026400.5": None, '"2026-02-30 10:00:00"': None, "true": None, '{"a":1}': None, "null": None,
+    }
+    df = spark.createDataFrame([(t, f'{{"event_time":{t}}}') for t in times], "t string, value string")
+    start = dt.datetime(2026, 2, 2, 10, tzinfo=UTC).timestamp()
+    got = {r.t: r.at for r in decode(df, keep=("t",)).select("t", F.col("event_time").cast("double").alias("at")).collect()}
+    assert got == {t: None if s is None else start + s for t, s in times.items()}
+    flagged = {r.t for r in corrupt_messages(df, keep=("t",)).collect()}
+    assert flagged == {'"1770026400"', '"2026-02-30 10:00:00"', "true", '{"a":1}'}
