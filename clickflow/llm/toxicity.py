@@ -230,7 +230,7 @@ def _calibrate(model: ToxicityModel, sample: DataFrame, odds: np.ndarray, in_cle
             yield pa.RecordBatch.from_arrays(columns, names=["label", "words", "sums"])
 
     measured = sample.mapInArrow(measure, "label int, words long, sums array<double>")
-    rows = [(label, n, [(s, 0, 0) for s in sums]) for label, n, sums in measured.orderBy("label", "words", "sums").collect()]
+    rows = [(label, n, [(s, 0, 0) for s in sums]) for label, n, sums in sorted(measured.collect())]
     clean = [(n, max([0.0, *(s for s, _, _ in found)])) for label, n, found in rows if not label]
     # The decay at which exp(decay * sum) of one more word of clean text has the mean 1; a toxic word is rare enough
     # there to come about once in a document that has it.
