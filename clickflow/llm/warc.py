@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import gzip
 import hashlib
+import re
 import zlib
 from base64 import b32encode
 from collections.abc import Iterator
@@ -144,13 +145,15 @@ def normalise_archives(spark: SparkSession, source: str, folder: str) -> DataFra
 
     def rewrite(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for path in (p for batch in batches for p in batch.column(0).to_pylist()):
-            archive = f"{folder}/{path.rsplit('/', 1)[-1].split('.')[0]}.warc.gz"
+            # Archives in different folders can have the same name.
+            name = re.sub(r"(\.warc)?(\.gz)?$", "", path.rsplit("/", 1)[-1])
+            archive = f"{folder}/{name}-{hashlib.sha1(path.encode()).hexdigest()[:12]}.warc.gz"
             rows, at = [], 0
             with new_file(archive) as out:
                 for fields, record in records_in(_inflated(path)):
                     member = gzip.compress(record, LEVEL, mtime=0)
                     out.write(member)
-                    rows.append((archive, at, len(member), fields["warc-record-id"], fields["warc-type"]))
+                    rows.append((archive, at, len(member), fields.get("warc-record-id"), fields.get("warc-type")))
                     at += len(member)
             columns = list(zip(*rows)) or [()] * len(kinds)
             yield pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(columns, kinds.values())], names=list(kinds))
@@ -161,13 +164,29 @@ def normalise_archives(spark: SparkSession, source: str, folder: str) -> DataFra
     return spark.read.parquet(f"{folder}/index")
 
 
+def _payload(fields: dict[str, str], block: bytes, wanted: bool) -> tuple[str | None, int | None, bytes | None]:
+    """Digest, size and, if ``wanted``, content of the payload of a response; of a revisit, what its record states."""
+    stated = fields.get("warc-payload-digest", "").removeprefix("sha1:") or None
+    http, _, payload = block.partition(b"\r\n\r\n")
+    if fields.get("warc-type") == "revisit":
+        size = fields_of(http).get("content-length", "")
+        return stated, int(size) if size.isdigit() else None, None
+    if fields.get("warc-type") != "response" or not http.startswith(b"HTTP/"):
+        return None, None, None
+    found = b32encode(hashlib.sha1(payload).digest()).decode()
+    if stated and len(stated) == len(found) and ":" not in stated and stated != found:
+        raise ValueError(f"{fields.get('warc-record-id')} is damaged")
+    return found, len(payload), payload if wanted else None
+
+
 def read_records(index: DataFrame, payloads: bool = True) -> DataFrame:
     """The records that ``index`` lists, each read at its place.
 
     ``record_id``, ``record_type``, ``refers_to`` (the record a revisit
     repeats), ``payload_bytes`` and ``payload_digest`` of the full payload,
-    and ``payload`` itself, null for revisits and unless ``payloads``. A
-    response whose payload doesn't have its stated digest is an error.
+    and ``payload`` itself, null for revisits and unless ``payloads``. Records
+    without a web response, such as ``warcinfo`` and ``request``, have nulls
+    there. A payload that doesn't have its stated SHA-1 is an error.
     """
     schema = T.StructType(
         [
@@ -188,17 +207,8 @@ def read_records(index: DataFrame, payloads: bool = True) -> DataFrame:
                 file.seek(offset)
                 head, _, block = gzip.decompress(file.read(length)).partition(b"\r\n\r\n")
                 fields = fields_of(head)
-                http, _, payload = block[:-4].partition(b"\r\n\r\n")
-                digest = fields["warc-payload-digest"].removeprefix("sha1:")
-                size = int(fields_of(http)["content-length"])
-                if fields["warc-type"] == "response":
-                    found = b32encode(hashlib.sha1(payload).digest()).decode()
-                    if (found, len(payload)) != (digest, size):
-                        raise ValueError(f"{fields['warc-record-id']} in {archive} is damaged")
-                else:
-                    payload = None
-                rows.append((fields["warc-record-id"], fields["warc-type"], fields.get("warc-refers-to"), digest, size,
-                             payload if payloads else None))
+                rows.append((fields.get("warc-record-id"), fields.get("warc-type"), fields.get("warc-refers-to"),
+                             *_payload(fields, block[:-4], payloads)))
             columns = [pa.array(c, k) for c, k in zip(zip(*rows), kinds)]
             yield pa.RecordBatch.from_arrays(columns, names=schema.fieldNames())
 

@@ -1,6 +1,7 @@
 """Operators that compare or archive whole tables, against brute force. All rows are made up for the tests."""
 
 import base64
+import gzip
 import hashlib
 import random
 
@@ -117,3 +118,22 @@ def test_archives_round_trip(spark):
     least = warc.read_records(warc.archive_pages(pages, least_bytes=1), payloads=False)
     assert least.where("record_type = 'revisit'").count() == 2
     assert warc.read_records(warc.archive_pages(pages.limit(0))).count() == 0
+
+
+def test_archives_keep_every_record_whatever_their_names(spark, tmp_path):
+    def record(kind, name, block):
+        head = f"WARC/1.1\r\nWARC-Type: {kind}\r\nWARC-Record-ID: <{name}>\r\nContent-Length: {len(block)}\r\n\r\n"
+        return head.encode() + block + b"\r\n\r\n"
+
+    page = b"HTTP/1.1 200 OK\r\nServer: x\r\n\r\n"
+    names = ["a/crawl.2024-01.warc.gz", "a/crawl.2024-02.warc.gz", "b/crawl.2024-01.warc.gz", "b/crawl.gz"]
+    for name in names:
+        (tmp_path / name).parent.mkdir(exist_ok=True)
+        about = record("warcinfo", f"about {name}", b"software: x\r\n")
+        (tmp_path / name).write_bytes(gzip.compress(about + record("response", name, page + name.encode())))
+    index = warc.normalise_archives(spark, f"{tmp_path}/*", f"{tmp_path}/out/records")
+    rows = {r.record_id: r for r in warc.read_records(index).collect()}
+    assert len(rows) == index.count() == 8
+    assert all(bytes(rows[f"<{name}>"].payload) == name.encode() for name in names)
+    info = rows["<about b/crawl.gz>"]
+    assert (info.record_type, info.payload, info.payload_digest, info.payload_bytes) == ("warcinfo", None, None, None)
