@@ -1,10 +1,12 @@
 """Mixing the sources of a corpus to target weights.
 
-Each source gets a target number of words. Entropy balancing finds how often
-to take each document: the rates closest to taking every document alike that
-reach the target and keep the source's mean length. They are the exponential
-tilt ``rate / (most - rate) = exp(a + b * relative size)``; Newton steps over
-all documents, aggregated by source, solve the convex dual for ``a`` and
+Each source gets a target number of words, and its words should come from
+documents about as long as those of the whole corpus, so that sources don't
+differ more than they must. Entropy balancing finds how often to take each
+document: the rates closest to taking every document alike that reach the
+target and a mean length moved towards that of the corpus. They are the
+exponential tilt ``rate / (most - rate) = exp(a + b * length)``; Newton steps
+over all documents, aggregated by source, solve the convex dual for ``a`` and
 ``b``. Rates are then rounded to whole copies.
 """
 
@@ -24,6 +26,10 @@ SHARE, MOST = 1.5, 2.0
 # Documents that are rounded together, about; a larger source is dealt into slices.
 SLICE = 10_000
 ROUNDS, CLOSE = 30, 1e-9
+# How far a source's length moves at most, in standard deviations, if hardly any of it is taken.
+MOVE = 0.5
+# Keeps the tilt finite where a few documents would have to carry the move.
+RIDGE = 0.002
 
 
 def _stored(frame: DataFrame, name: str) -> DataFrame:
@@ -64,58 +70,81 @@ def source_targets(sources: DataFrame, weights=WEIGHTS, share: float = SHARE, mo
     )
 
 
-def balance(cells: DataFrame, targets: DataFrame, most: float = MOST) -> DataFrame:
-    """Multipliers ``a`` and ``b`` for each row of ``targets``, from ``cells`` (source, size, n documents).
+def length_aims(cells: DataFrame, targets: DataFrame, most: float = MOST) -> DataFrame:
+    """Adds ``n_documents``, ``rate`` and ``aim`` to ``targets`` (source, source_size, target).
 
-    A source that is taken whole ``most`` times, or not at all, has no finite
+    ``rate`` is how often the source is taken on average. Lengths are
+    logarithms of words, and each word counts with the length of its document.
+    ``aim`` is the source's mean length, moved towards that of all ``cells``
+    (source, size, n documents) as far as it goes by :data:`MOVE`; the more of
+    a source is taken, the less choice it leaves.
+    """
+    words, length = F.col("size") * F.col("n"), F.log(F.greatest("size", F.lit(1)))
+    facts = cells.groupBy(F.col("source").alias("of")).agg(
+        F.sum("n").alias("n_documents"),
+        F.sum(words).alias("words"),
+        (F.sum(words * length) / F.nullif(F.sum(words), F.lit(0))).alias("mean"),
+        (F.sum(words * length * length) / F.nullif(F.sum(words), F.lit(0))).alias("square"),
+    )
+    overall = facts.agg(F.sum(F.col("words") * F.col("mean")) / F.nullif(F.sum("words"), F.lit(0))).first()[0] or 0.0
+    rate = F.col("target") / F.greatest("source_size", F.lit(1))
+    joined = targets.join(facts, F.col("source").eqNullSafe(F.col("of"))).withColumn("rate", rate)
+    spread = F.sqrt(F.greatest(F.col("square") - F.col("mean") * F.col("mean"), F.lit(0.0)))
+    room = MOVE * spread * (1 - F.col("rate") / most)
+    aim = F.col("mean") + F.greatest(-room, F.least(room, overall - F.col("mean")))
+    # Sums differ in their last digits from run to run.
+    return joined.select("source", "source_size", "target", "n_documents", "rate", F.round(aim, 9).alias("aim"))
+
+
+def tilted(size: Column, most: float = MOST) -> Column:
+    """How often to take a document of ``size`` words, given its source's ``a``, ``b`` and ``aim``."""
+    return most / (1 + F.exp(-(F.col("a") + F.col("b") * (F.log(F.greatest(size, F.lit(1))) - F.col("aim")))))
+
+
+def balance(cells: DataFrame, aims: DataFrame, most: float = MOST) -> DataFrame:
+    """Adds the multipliers ``a`` and ``b`` to ``aims`` (:func:`length_aims`), from ``cells`` (source, size, n documents).
+
+    With them, the rates of :func:`tilted` reach a source's target of words
+    and its mean length, the latter up to :data:`RIDGE` times ``b``. A source
+    that is taken whole ``most`` times, or not at all, has no finite
     multipliers; its ``a`` and ``b`` stay null.
     """
     cells = cells.withColumnRenamed("source", "of")
     same = F.col("source").eqNullSafe(F.col("of"))
-    facts = cells.groupBy("of").agg(F.sum("n").alias("n_documents"))
-    state = targets.join(facts, same).select(
-        "source",
-        "source_size",
-        "target",
-        (F.col("source_size") / F.col("n_documents")).alias("mean_size"),
-        (F.col("target") / F.greatest("source_size", F.lit(1))).alias("rate"),
-    )
     inner = (F.col("rate") > 0) & (F.col("rate") < most * (1 - 1e-12))
-    zero = F.when(inner, F.lit(0.0))
-    state = _stored(state.withColumns({"a": zero, "b": zero, "off": zero}), "mix-state")
+    # Equal rates reach the target; from there the length is moved.
+    start = {"a": F.log(F.col("rate") / (most - F.col("rate"))), "b": F.lit(0.0), "off": F.lit(1.0)}
+    state = _stored(aims.withColumns({name: F.when(inner, value) for name, value in start.items()}), "mix-state")
     for _ in range(ROUNDS):
-        joined = cells.join(state.where("a IS NOT NULL"), same).select(
-            "of", "n", "rate", "a", "b", (F.col("size") / F.col("mean_size") - 1).alias("z")
+        joined = cells.join(state.where("a IS NOT NULL"), same)
+        taken = joined.select(
+            "of", "target", "b", (F.log(F.greatest("size", F.lit(1))) - F.col("aim")).alias("z"),
+            (F.col("size") * F.col("n") * tilted(F.col("size"), most)).alias("taken"),
+            (1 - tilted(F.col("size"), most) / most).alias("left"),
         )
-        p = 1 / (1 + F.exp(-(F.col("a") + F.col("b") * F.col("z"))))
-        slope = F.col("n") * most * F.col("p") * (1 - F.col("p"))
-        sums = (
-            joined.withColumn("p", p)
-            .withColumn("slope", slope)
-            .withColumn("gap", F.col("n") * (F.col("rate") - most * F.col("p")))
-            .groupBy("of")
-            .agg(
-                F.sum("gap").alias("g0"),
-                F.sum(F.col("gap") * F.col("z")).alias("g1"),
-                F.sum("slope").alias("h0"),
-                F.sum(F.col("slope") * F.col("z")).alias("h1"),
-                F.sum(F.col("slope") * F.col("z") * F.col("z")).alias("h2"),
-                F.sum(F.col("n") * F.col("rate")).alias("wanted"),
-            )
+        slope, ridge = F.col("taken") * F.col("left"), RIDGE * F.first("target")
+        sums = taken.groupBy("of").agg(
+            (F.first("target") - F.sum("taken")).alias("g0"),
+            (-F.sum(F.col("taken") * F.col("z")) - ridge * F.first("b")).alias("g1"),
+            F.sum(slope).alias("h0"),
+            F.sum(slope * F.col("z")).alias("h1"),
+            (F.sum(slope * F.col("z") * F.col("z")) + ridge).alias("h2"),
         )
-        # A small ridge keeps the step defined where all documents have one size.
-        h2 = F.col("h2") + 1e-9 * F.col("h0")
-        det = F.col("h0") * h2 - F.col("h1") * F.col("h1")
+        det = F.col("h0") * F.col("h2") - F.col("h1") * F.col("h1")
+        step_a = (F.col("h2") * F.col("g0") - F.col("h1") * F.col("g1")) / det
+        step_b = (F.col("h0") * F.col("g1") - F.col("h1") * F.col("g0")) / det
+        # Far from the solution whole steps can overshoot.
+        part = 1 / F.greatest(F.lit(1.0), F.abs(step_a), F.abs(step_b))
         moved = state.join(sums, same, "left").select(
-            *("source", "source_size", "target", "mean_size", "rate"),
-            (F.col("a") + (h2 * F.col("g0") - F.col("h1") * F.col("g1")) / det).alias("a"),
-            (F.col("b") + (F.col("h0") * F.col("g1") - F.col("h1") * F.col("g0")) / det).alias("b"),
-            ((F.abs("g0") + F.abs("g1")) / F.col("wanted")).alias("off"),
+            *aims.columns,
+            (F.col("a") + part * step_a).alias("a"),
+            (F.col("b") + part * step_b).alias("b"),
+            ((F.abs("g0") + F.abs("g1")) / F.col("target")).alias("off"),
         )
         state = _stored(moved, "mix-state")
         if (state.agg(F.max("off")).first()[0] or 0.0) < CLOSE:
             break
-    return state
+    return state.withColumns({"a": F.round("a", 9), "b": F.round("b", 9)})
 
 
 def whole_copies(sizes: list[int], rates: list[float]) -> list[int]:
@@ -161,9 +190,8 @@ def mix_sources(
     )
     cells = _stored(sizes.groupBy("source", "size").agg(F.count("*").alias("n")), "mix-cells")
     sources = cells.groupBy("source").agg(F.sum(F.col("size") * F.col("n")).alias("source_size"))
-    solved = balance(cells, source_targets(sources, weights, share, most), most)
-    tilt = most / (1 + F.exp(-(F.col("a") + F.col("b") * (F.col("size") / F.col("mean_size") - 1))))
-    slices = F.ceil(F.col("source_size") / F.greatest("mean_size", F.lit(1e-9)) / SLICE)
+    solved = balance(cells, length_aims(cells, source_targets(sources, weights, share, most), most), most)
+    slices = F.ceil(F.col("n_documents") / SLICE)
     solved = solved.withColumnRenamed("source", "of")
     rated = sizes.join(solved, F.col("source").eqNullSafe(F.col("of"))).select(
         F.col("id").cast("string").alias("id"),  # pandas would turn a whole number into a float beside a null
@@ -171,7 +199,7 @@ def mix_sources(
         "size",
         "source_size",
         "target",
-        F.coalesce(tilt, "rate").alias("rate"),
+        F.coalesce(tilted(F.col("size"), most), "rate").alias("rate"),
         F.xxhash64("id").alias("order"),
         F.pmod(F.xxhash64("id", F.lit(1)), F.greatest(slices, F.lit(1))).alias("slice"),
     )
