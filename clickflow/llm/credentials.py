@@ -5,7 +5,8 @@ hexadecimal keys. Values in a wider credential context (``pwd=``,
 ``passphrase:``, quoted values with any characters) count when they would be
 hard to guess: the cheapest way to build the value from common words, dates,
 repeats, keyboard walks and brute-forced characters must take at least
-10 ** :data:`HARD` guesses.
+10 ** :data:`HARD` guesses. Words rank by how many there are in the corpus
+itself, after a short list of those that passwords are made of.
 """
 
 from __future__ import annotations
@@ -13,9 +14,12 @@ from __future__ import annotations
 import math
 import re
 from bisect import bisect_right
-from collections.abc import Iterator
+from collections import Counter
+from collections.abc import Callable, Iterable, Iterator
 
+import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from clickflow.llm.scan import Span, find_spans
 
@@ -32,7 +36,9 @@ WORDS = (
     "golden diamond flower freedom whatever trust letmein access changeme default example sample demo guest root "
     "token key api value string none null true false your my the name here server database service public private"
 ).split()
-KEY_ROWS = ("1234567890", "qwertyuiop", "asdfghjkl", "zxcvbnm", "abcdefghijklmnopqrstuvwxyz")
+KEY_ROWS = ("1234567890", "qwertyuiop", "asdfghjkl", "zxcvbnm")
+# Most words of the corpus that are ranked, and their letters.
+MAX_WORDS, LETTERS = 50_000, (4, 16)
 
 _ASSIGN = re.compile(
     r"""(?i:password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""", re.ASCII
@@ -48,60 +54,99 @@ _CONTEXT = re.compile(
     r"""|["']?([^\s"'<>|,;]{6,}))""",
     re.ASCII,
 )
-_DATE = re.compile(r"(?:19|20)[0-9]{2}(?:[-/.]?[01][0-9][-/.]?[0-3][0-9])?|[0-3][0-9][-/.]?[01][0-9][-/.]?(?:19|20)[0-9]{2}")
+_DATES = tuple(
+    re.compile(f"(?=({pattern}))")
+    for pattern in (
+        "(?:19|20)[0-9]{2}",
+        "(?:19|20)[0-9]{2}[-/.]?[01][0-9][-/.]?[0-3][0-9]",
+        "[0-3][0-9][-/.]?[01][0-9][-/.]?(?:19|20)[0-9]{2}",
+    )
+)
 _PLAIN = str.maketrans("@430157$!", "aaeoistsi")
-_RANK = {word: rank for rank, word in enumerate(WORDS, 1)}
-_LONGEST = max(map(len, WORDS))
-_NEXT_KEY = {(row[i], row[i + d]) for row in KEY_ROWS for d in (-1, 1) for i in range(len(row)) if 0 <= i + d < len(row)}
-# log10 of the characters to try, by kind of character; and of what starting another part costs.
+_WORD = re.compile(r"[^\W\d_]{%d,%d}" % LETTERS)
+# log10 of the characters to try, by kind of character; of what starting another part costs; and of the tries for a
+# date, and for a repeat or keyboard walk (its start, direction and length).
 _BRUTE = {"digit": 1.0, "lower": math.log10(26), "upper": math.log10(26), "other": 1.5}
-_PART = 0.3
+_PART, _SOME_DATE, _SOME_RUN = 0.3, math.log10(365 * 60), 3.0
+
+
+def _key_steps() -> dict[tuple[str, str], frozenset[str]]:
+    """The directions in which one character follows another: along a row of keys, down a column, or in the alphabet."""
+    alphabet = "abcdefghijklmnopqrstuvwxyz"
+    columns = ["".join(row[k] for row in KEY_ROWS if k < len(row)) for k in range(10)]
+    steps: dict[tuple[str, str], set[str]] = {}
+    for way, lines in (("row", KEY_ROWS), ("column", columns), ("alphabet", [alphabet])):
+        for line in lines:
+            for a, b in zip(line, line[1:]):
+                steps.setdefault((a, b), set()).add(way)
+                steps.setdefault((b, a), set()).add(f"{way} back")
+    return {pair: frozenset(ways) for pair, ways in steps.items()}
+
+
+_STEPS = _key_steps()
 
 
 def _character_cost(c: str) -> float:
     return _BRUTE["digit" if c.isdigit() else "lower" if c.islower() else "upper" if c.isupper() else "other"]
 
 
-def guesses(value: str) -> float:
-    """log10 of the guesses that find ``value``, by its cheapest segmentation.
-
-    Dynamic programming over end positions: the best cost of a prefix is that
-    of a shorter prefix plus one more part. A part is a common word (its rank,
-    twice that if case or look-alike letters are changed), a date, a repeat or
-    keyboard walk (start, length), or one brute-forced character. The work is
-    linear in the length.
-    """
-    low, n = value.lower(), len(value)
-    if len(low) != n:  # a letter whose lower case is longer
-        low = value
-    plain = low.translate(_PLAIN)
-    best = [0.0] + [math.inf] * n
-    dates: dict[int, list[int]] = {}
-    for m in _DATE.finditer(value):
-        dates.setdefault(m.end(), []).append(m.start())
-    repeat = walk = 0  # where the repeat and the keyboard walk that end here begin
-    for end in range(1, n + 1):
-        i = end - 1
-        if i and low[i] != low[i - 1]:
-            repeat = i
-        if i and (low[i - 1], low[i]) not in _NEXT_KEY:
-            walk = i
-        cost = best[i] + _character_cost(value[i])
-        for start in dates.get(end, ()):
-            cost = min(cost, best[start] + math.log10(365 * 60) + _PART)
-        for start in (repeat, walk):
-            if end - start >= 3:
-                cost = min(cost, best[start] + math.log10(40 * (end - start)) + _PART)
-        for start in range(max(0, end - _LONGEST), end - 2):
-            rank = _RANK.get(low[start:end]) or _RANK.get(plain[start:end])
-            if rank:
-                changed = value[start:end] not in _RANK
-                cost = min(cost, best[start] + math.log10(2 * rank * (1 + changed)) + _PART)
-        best[end] = cost
-    return best[n]
-
-
-def _found(text: str) -> Iterator[Span]:
+class Guesser:
+    """Says how many guesses a value takes, given common words, the most common first."""
+
+    def __init__(self, words: Iterable[str] = ()):
+        self.rank = {word: rank for rank, word in enumerate(dict.fromkeys([*WORDS, *words]), 1)}
+        self.longest = max(map(len, self.rank))
+
+    def __call__(self, value: str) -> float:
+        """log10 of the guesses that find ``value``, by its cheapest segmentation.
+
+        Dynamic programming over end positions: the best cost of a prefix is
+        that of a shorter prefix plus one more part. A part is a common word
+        (its rank, twice that if case or look-alike letters are changed), a
+        date, a repeat or straight keyboard walk of three characters or more,
+        or one brute-forced character. The work is linear in the length.
+        """
+        low, n = value.lower(), len(value)
+        if len(low) != n:  # a letter whose lower case is longer
+            low = value
+        plain = low.translate(_PLAIN)
+        best = [0.0] + [math.inf] * n
+        dates: dict[int, list[int]] = {}
+        for m in (m for pattern in _DATES for m in pattern.finditer(value)):
+            dates.setdefault(m.end(1), []).append(m.start(1))
+        # Where the repeat and the walk that reach the present end begin, and the cheapest start of each so far.
+        repeat = walk = 0
+        from_repeat = from_walk = math.inf
+        ways: frozenset[str] = frozenset()
+        for end in range(1, n + 1):
+            i = end - 1
+            if i:
+                if low[i] != low[i - 1]:
+                    repeat, from_repeat = i, math.inf
+                step = _STEPS.get((low[i - 1], low[i]), frozenset())
+                if not (ways := ways & step if i - walk > 1 else step):
+                    walk, from_walk, ways = i - 1 if step else i, math.inf, step
+            start = end - 3
+            if start >= repeat:
+                from_repeat = min(from_repeat, best[start])
+            if start >= walk:
+                from_walk = min(from_walk, best[start])
+            cost = min(best[i] + _character_cost(value[i]), min(from_repeat, from_walk) + _SOME_RUN + _PART)
+            for start in dates.get(end, ()):
+                cost = min(cost, best[start] + _SOME_DATE + _PART)
+            for start in range(max(0, end - self.longest), end - 2):
+                rank = self.rank.get(low[start:end]) or self.rank.get(plain[start:end])
+                if rank:
+                    changed = value[start:end] not in self.rank
+                    cost = min(cost, best[start] + math.log10(2 * rank * (1 + changed)) + _PART)
+            best[end] = cost
+        return best[n]
+
+
+guesses = Guesser()
+
+
+def _found(text: str, guesses: Callable[[str], float]) -> Iterator[Span]:
     assigned = []
     for m in _ASSIGN.finditer(text):
         if len(m[1]) >= 8:
@@ -122,11 +167,27 @@ def _found(text: str) -> Iterator[Span]:
             yield "credential", start, end, score
 
 
-def secrets_in(text: str) -> list[Span]:
+def secrets_in(text: str, guesses: Callable[[str], float] = guesses) -> list[Span]:
     """Every secret of ``text`` with log10 of its guesses as score, by start and then in the order of :data:`KINDS`."""
-    return sorted(((k, a, b, round(s, 2)) for k, a, b, s in _found(text)), key=lambda s: (s[1], KINDS.index(s[0])))
+    found = ((k, a, b, round(s, 2)) for k, a, b, s in _found(text, guesses))
+    return sorted(found, key=lambda s: (s[1], KINDS.index(s[0])))
+
+
+def frequent_words(documents: DataFrame, text_col: str = "text", most: int = MAX_WORDS) -> list[str]:
+    """The ``most`` frequent words of all texts in lower case, by falling count, equal counts in alphabetical order."""
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            found = Counter(word for text in batch.column(0) for word in _WORD.findall((text.as_py() or "").lower()))
+            columns = [pa.array(found.keys(), pa.string()), pa.array(found.values(), pa.int64())]
+            yield pa.RecordBatch.from_arrays(columns, names=["word", "n"])
+
+    counts = documents.select(text_col).mapInArrow(count, "word string, n long").groupBy("word").agg(F.sum("n").alias("n"))
+    return [r.word for r in counts.orderBy(F.desc("n"), "word").limit(most).collect()]
 
 
 def find_secrets(documents: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """``id_col`` and ``spans`` (kind, start, end, score) of every row; see :func:`clickflow.llm.scan.find_spans`."""
-    return find_spans(documents, secrets_in, id_col, text_col)
+    # No more than MAX_WORDS words go to the tasks.
+    known = documents.sparkSession.sparkContext.broadcast(Guesser(frequent_words(documents, text_col)))
+    return find_spans(documents, lambda text: secrets_in(text, known.value), id_col, text_col)
