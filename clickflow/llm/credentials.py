@@ -22,6 +22,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from clickflow.llm.scan import Span, find_spans
+from clickflow.session import work_path
 
 PATTERNED = ("assign", "access", "hex")
 KINDS = (*PATTERNED, "credential")
@@ -174,7 +175,12 @@ def secrets_in(text: str, guesses: Callable[[str], float] = guesses) -> list[Spa
 
 
 def frequent_words(documents: DataFrame, text_col: str = "text", most: int = MAX_WORDS) -> list[str]:
-    """The ``most`` frequent words of all texts in lower case, by falling count, equal counts in alphabetical order."""
+    """The most frequent words of all texts in lower case, by falling count, equal counts in alphabetical order.
+
+    There are at most ``most``. Words are taken by levels of their count, each
+    about a twentieth above the next; the first level that doesn't fit is left
+    out, so the driver sees no more than that many words.
+    """
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -183,7 +189,16 @@ def frequent_words(documents: DataFrame, text_col: str = "text", most: int = MAX
             yield pa.RecordBatch.from_arrays(columns, names=["word", "n"])
 
     counts = documents.select(text_col).mapInArrow(count, "word string, n long").groupBy("word").agg(F.sum("n").alias("n"))
-    return [r.word for r in counts.orderBy(F.desc("n"), "word").limit(most).collect()]
+    counts.write.parquet(path := work_path(documents.sparkSession, "words"))
+    counts = documents.sparkSession.read.parquet(path).withColumn("level", F.floor(16 * F.log2("n")))
+    least, size = math.inf, 0
+    for level, words in sorted(counts.groupBy("level").count().collect(), reverse=True):
+        if (size := size + words) > most:
+            break
+        least = level
+    if not math.isfinite(least):
+        return []
+    return [r.word for r in sorted(counts.where(F.col("level") >= least).collect(), key=lambda r: (-r.n, r.word))]
 
 
 def find_secrets(documents: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
