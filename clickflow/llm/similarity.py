@@ -38,10 +38,9 @@ CHUNK_BYTES, CHUNK_ROWS = 4 << 20, 60_000
 MEMBERS, SOUGHT = 4000, 1000
 # Documents that are compared with the first of their families at once.
 COMPARED = 256
-# With at most this many documents in families, their family is sent to every task (some 20 MB).
-FEW = 1_000_000
 
 _STEP = np.uint64(0x9E3779B97F4A7C15)
+_LOW, _LOW_BITS = np.uint64(40), np.uint64(2**40 - 1)
 
 
 def shingles_of(text: bytes, words: int, hasher: WordHasher) -> np.ndarray:
@@ -59,14 +58,14 @@ def shingles_of(text: bytes, words: int, hasher: WordHasher) -> np.ndarray:
     return np.unique(mixed(out))
 
 
-def pack48(hashes: np.ndarray) -> bytes:
-    """The low six bytes of each hash: enough to tell the shingles of any two documents apart."""
-    return np.ascontiguousarray(hashes.astype("<u8").view(np.uint8).reshape(-1, 8)[:, :6]).tobytes()
+def pack(numbers: np.ndarray, size: int = 6) -> bytes:
+    """The low ``size`` bytes of each number; six are enough to tell the shingles of any two documents apart."""
+    return np.ascontiguousarray(numbers.astype("<u8").view(np.uint8).reshape(-1, 8)[:, :size]).tobytes()
 
 
-def unpack48(data: bytes) -> np.ndarray:
-    out = np.zeros((len(data) // 6, 8), np.uint8)
-    out[:, :6] = np.frombuffer(data, np.uint8).reshape(-1, 6)
+def unpack(data: bytes, size: int = 6) -> np.ndarray:
+    out = np.zeros((len(data) // size, 8), np.uint8)
+    out[:, :size] = np.frombuffer(data, np.uint8).reshape(-1, size)
     return out.view("<u8").ravel()
 
 
@@ -79,6 +78,29 @@ def _joined(rows: pa.Table, column: str) -> bytes:
     return b"".join(rows.column(column).to_pylist())
 
 
+def _runs(starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+    """The places in runs of these ``lengths`` from each of ``starts``, one run after the other."""
+    return np.repeat(starts - np.cumsum(lengths) + lengths, lengths) + np.arange(lengths.sum())
+
+
+def grouped_shingles(docs: np.ndarray, hashes: np.ndarray, parts: int) -> tuple[np.ndarray, ...]:
+    """The distinct ``hashes`` by part, how many documents have each, those documents, and where each part begins.
+
+    ``docs`` has the document of each hash, in rising order. The high bits
+    choose the part, so that the low 40 tell the hashes of a part apart.
+    Within a part, hashes go by the first document that has them, which
+    compresses well.
+    """
+    hashes = (hashes >> _LOW) % np.uint64(parts) << _LOW | hashes & _LOW_BITS
+    order = np.argsort(hashes, kind="stable")
+    docs, (distinct, starts) = docs[order], np.unique(hashes[order], return_index=True)
+    lengths = np.diff(np.append(starts, len(hashes)))
+    part = (distinct >> _LOW).astype(np.int64)
+    order = np.argsort(part << 16 | docs[starts], kind="stable")
+    cuts = np.searchsorted(part, np.arange(parts + 1))
+    return distinct[order], lengths[order], docs[_runs(starts[order], lengths[order])], cuts
+
+
 def shingle_sets(documents: DataFrame, id_col: str, text_col: str, words: int, percent: int) -> DataFrame:
     """Every document's ``n`` shingles, and those it shares if they are enough for a link.
 
@@ -86,19 +108,22 @@ def shingle_sets(documents: DataFrame, id_col: str, text_col: str, words: int, p
     which stands for it. ``shared``, for those, has the shingles that other
     documents have too, the rarest first, or is null if no link is possible.
 
-    Chunks send their shingles packed, eight bytes each, to where all chunks'
-    copies of a shingle are counted, and get back the shared ones.
+    Chunks send each of their shingles once, with the documents that have it
+    (two bytes each), to where it is counted over all chunks, and get back the
+    shared ones.
     """
     spark = documents.sparkSession
     frame = documents.select(F.col(id_col).alias("id"), F.coalesce(F.col(text_col), F.lit("")).cast("binary").alias("text"))
     id_type = frame.schema["id"].dataType
     # A part is counted in one task, so there are more of them for a larger input.
     parts = 2 * max(int(spark.conf.get("spark.sql.shuffle.partitions")), frame.rdd.getNumPartitions())
+    # Documents; the shingles they have; how many documents have each, in the chunk and in all.
+    binary = ("docs", "hashes", "counts", "totals")
     sent = T.StructType(
         [
             T.StructField("part", T.IntegerType()),
             T.StructField("chunk", T.LongType()),
-            *[T.StructField(c, T.BinaryType()) for c in ("docs", "hashes", "counts")],
+            *[T.StructField(c, T.BinaryType()) for c in binary],
             T.StructField("ids", T.ArrayType(id_type)),
             T.StructField("sizes", T.ArrayType(T.LongType())),
             T.StructField("same", T.ArrayType(T.IntegerType())),
@@ -107,7 +132,7 @@ def shingle_sets(documents: DataFrame, id_col: str, text_col: str, words: int, p
 
     def packed(columns: dict, ids: pa.DataType) -> pa.RecordBatch:
         kinds = {"part": pa.int32(), "chunk": pa.int64()}
-        kinds |= dict.fromkeys(("docs", "hashes", "counts"), pa.binary())
+        kinds |= dict.fromkeys(binary, pa.binary())
         kinds |= {"ids": pa.list_(ids), "sizes": pa.list_(pa.int64()), "same": pa.list_(pa.int32())}
         absent = [None] * len(columns["part"])
         arrays = [pa.array(columns.get(c, absent), kind) for c, kind in kinds.items()]
@@ -129,19 +154,18 @@ def shingle_sets(documents: DataFrame, id_col: str, text_col: str, words: int, p
         yield packed(about, kind)
         own = [i for i, j in enumerate(same) if i == j and ids[i] is not None and len(sets[i])]
         if own:
-            hashes = np.concatenate([sets[i] for i in own]) & np.uint64(2**48 - 1)
+            hashes = np.concatenate([sets[i] for i in own])
             docs = np.repeat(np.array(own, np.uint16), [len(sets[i]) for i in own])
-            part = (hashes >> np.uint64(16)) % np.uint64(parts)
-            order = np.argsort(part, kind="stable")
-            cuts = np.searchsorted(part[order], np.arange(parts + 1, dtype=np.uint64))
-            hashes, docs = hashes[order], docs[order]
-            some = [p for p in range(parts) if cuts[p] < cuts[p + 1]]
+            hashes, counts, docs, cuts = grouped_shingles(docs, hashes, parts)
+            ends = np.append(0, np.cumsum(counts))
+            some = [(p, a, b) for p, a, b in zip(range(parts), cuts, cuts[1:]) if a < b]
             yield packed(
                 {
-                    "part": some,
+                    "part": [p for p, _, _ in some],
                     "chunk": [chunk] * len(some),
-                    "docs": [docs[cuts[p] : cuts[p + 1]].tobytes() for p in some],
-                    "hashes": [pack48(hashes[cuts[p] : cuts[p + 1]]) for p in some],
+                    "docs": [docs[ends[a] : ends[b]].tobytes() for _, a, b in some],
+                    "hashes": [pack(hashes[a:b], 5) for _, a, b in some],
+                    "counts": [counts[a:b].astype(np.uint16).tobytes() for _, a, b in some],
                 },
                 kind,
             )
@@ -164,29 +188,35 @@ def shingle_sets(documents: DataFrame, id_col: str, text_col: str, words: int, p
     def count(rows: pa.Table) -> pa.Table:
         about = rows.filter(pa.compute.is_valid(rows.column("ids")))
         rows = rows.filter(pa.compute.is_valid(rows.column("hashes")))
-        hashes = unpack48(_joined(rows, "hashes"))
-        _, which, n = np.unique(hashes, return_inverse=True, return_counts=True)
-        n = np.minimum(n, 65_535)[which]
-        docs = np.frombuffer(_joined(rows, "docs"), np.uint16)
-        cuts = np.cumsum([0, *(len(d) // 2 for d in rows.column("docs").to_pylist())])
-        out = {c: rows.column(c).to_pylist() for c in ("part", "chunk")} | {"docs": [], "hashes": [], "counts": []}
-        for a, b in zip(cuts, cuts[1:]):
-            shared = a + np.flatnonzero(n[a:b] > 1)
-            out["docs"].append(docs[shared].tobytes())
-            out["hashes"].append(pack48(hashes[shared]))
-            out["counts"].append(n[shared].astype(np.uint16).tobytes())
+        _, which = np.unique(unpack(_joined(rows, "hashes"), 5), return_inverse=True)
+        total = np.bincount(which, np.frombuffer(_joined(rows, "counts"), np.uint16))
+        total = np.minimum(total, 65_535).astype(np.uint16)[which]
+        out = {c: rows.column(c).to_pylist() for c in ("part", "chunk")} | {c: [] for c in binary}
+        at = 0
+        for docs, hashes, counts in zip(*(rows.column(c).to_pylist() for c in binary[:3])):
+            counts = np.frombuffer(counts, np.uint16)
+            shared = np.flatnonzero(total[at : at + len(counts)] > 1)
+            lengths = counts.astype(np.int64)
+            places = _runs((np.cumsum(lengths) - lengths)[shared], lengths[shared])
+            out["docs"].append(np.frombuffer(docs, np.uint16)[places].tobytes())
+            out["hashes"].append(pack(unpack(hashes, 5)[shared], 5))
+            out["counts"].append(counts[shared].tobytes())
+            out["totals"].append(total[at + shared].tobytes())
+            at += len(counts)
         return pa.concat_tables([about, pa.Table.from_batches([packed(out, rows.schema.field("ids").type.value_type)])])
 
     def collect(rows: pa.Table) -> pa.Table:
         about = rows.filter(pa.compute.is_valid(rows.column("ids"))).to_pylist()[0]
         rows = rows.filter(pa.compute.is_valid(rows.column("hashes")))
-        docs, counts = (np.frombuffer(_joined(rows, c), np.uint16) for c in ("docs", "counts"))
-        hashes = unpack48(_joined(rows, "hashes"))
-        order = np.lexsort((hashes, counts, docs))
+        docs, counts, totals = (np.frombuffer(_joined(rows, c), np.uint16) for c in ("docs", "counts", "totals"))
+        part = np.repeat(rows.column("part").to_numpy(), [len(h) // 5 for h in rows.column("hashes").to_pylist()])
+        hashes = unpack(_joined(rows, "hashes"), 5) | part.astype(np.uint64) << _LOW
+        hashes, totals = np.repeat(hashes, counts), np.repeat(totals, counts)
+        order = np.lexsort((hashes, totals, docs))
         docs, hashes = docs[order], hashes[order]
         cuts = np.searchsorted(docs, np.arange(len(about["ids"]) + 1))
         shared = [
-            pack48(hashes[a:b]) if b > a and b - a >= least_overlap(n, percent) else None
+            pack(hashes[a:b]) if b > a and b - a >= least_overlap(n, percent) else None
             for a, b, n in zip(cuts, cuts[1:], about["sizes"])
         ]
         ids = pa.array(about["ids"], rows.schema.field("ids").type.value_type)
@@ -209,7 +239,7 @@ def _candidates(sets: DataFrame, percent: int) -> DataFrame:
             for i, (n, shared) in enumerate(zip(batch.column("n").to_pylist(), batch.column("shared").to_pylist())):
                 # A linked document has one of these: all others together are too few. Unshared ones come first.
                 few = n - least_overlap(n, percent) + 1 - (n - len(shared) // 6)
-                hashes.append(unpack48(shared[: 6 * few]))
+                hashes.append(unpack(shared[: 6 * few]))
                 kept += [i] * few
             columns = [batch.column("id").take(pa.array(kept, pa.int64())), pa.array(np.concatenate(hashes).astype(np.int64))]
             yield pa.RecordBatch.from_arrays(columns, names=["id", "hash"])
@@ -311,11 +341,11 @@ def similar_documents(
     sets = shingle_sets(documents, id_col, text_col, words, percent)
     able = sets.where("shared IS NOT NULL AND id = same_as").select("id", "n", "shared")
     families = connected_components(_candidates(able, percent)).select(F.col("id").alias("of"), F.col("component").alias("family"))
-    if families.count() <= FEW:
-        families = F.broadcast(families)  # so that the sets stay where they are
     members = able.join(families, F.col("id") == F.col("of")).drop("of")
-    first = members.where("id = family").select(
-        F.col("family").alias("of"), F.col("n").alias("first_n"), F.col("shared").alias("first_shared")
+    # Joined on the id alone, as above, so that the sets are shuffled once for both.
+    heads = families.where("of = family").select("of")
+    first = able.join(heads, F.col("id") == F.col("of")).select(
+        "of", F.col("n").alias("first_n"), F.col("shared").alias("first_shared")
     )
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -323,10 +353,10 @@ def similar_documents(
             rows = list(zip(*(part.column(c).to_pylist() for c in ("id", "n", "shared", "family", "first_n"))))
             firsts = dict(zip(part.column("family").to_pylist(), part.column("first_shared").to_pylist()))
             number = {family: k for k, family in enumerate(firsts)}
-            lists = InvertedLists([unpack48(shared) for shared in firsts.values()])
+            lists = InvertedLists([unpack(shared) for shared in firsts.values()])
             linked = []
             for id_, n, shared, family, m in rows:
-                found = () if id_ == family else occurring(lists.of(unpack48(shared)), least_overlap(n, percent))
+                found = () if id_ == family else occurring(lists.of(unpack(shared)), least_overlap(n, percent))
                 common = dict(found).get(number[family], 0)
                 linked.append(id_ == family or 100 * common >= percent * (n + m - common))
             columns = [*map(part.column, names[:-1]), pa.array(linked, pa.bool_())]
@@ -342,7 +372,9 @@ def similar_documents(
     size = members.groupBy(F.col("family").alias("of")).agg(
         F.ceil(F.count("*") / MEMBERS).alias("blocks"), F.ceil(F.count_if(~F.col("linked")) / SOUGHT).alias("sought_blocks")
     )
-    rows = members.join(size.where("sought_blocks > 0"), F.col("family") == F.col("of")).drop("of")
+    # Written, so that the join may split a family that is much larger than others.
+    size.where("sought_blocks > 0").write.parquet(path := work_path(spark, "family-sizes"))
+    rows = members.join(spark.read.parquet(path), F.col("family") == F.col("of")).drop("of")
     deal = F.xxhash64("id")
     every = rows.withColumn("block", F.pmod(deal, "blocks"))
     every = every.withColumn("part", F.explode(F.sequence(F.lit(0), F.col("sought_blocks") - 1)))
@@ -353,7 +385,7 @@ def similar_documents(
     def search(every: pa.Table, sought: pa.Table) -> pa.Table:
         def listed(rows: pa.Table) -> list[tuple]:
             columns = (rows.column(c).to_pylist() for c in ("id", "n", "shared", "family", "linked"))
-            return [(i, n, unpack48(s), (family,) if linked else i) for i, n, s, family, linked in zip(*columns)]
+            return [(i, n, unpack(s), (family,) if linked else i) for i, n, s, family, linked in zip(*columns)]
 
         found = links_between(listed(sought), listed(every), percent) if every.num_rows and sought.num_rows else []
         kind = every.schema.field("id").type

@@ -52,6 +52,20 @@ def test_similar_documents_equal_brute_force(spark, monkeypatch, words, percent,
     assert {r.doc_id for r in kept.collect()} == {i for i, (_, low) in want.items() if i == low}
 
 
+def test_a_family_of_unlike_documents(spark, monkeypatch):
+    """Windows that slide over one text: neighbours are alike, most are unlike the first, and two wide steps cut the chain."""
+    monkeypatch.setattr(similarity, "MEMBERS", 12)
+    monkeypatch.setattr(similarity, "SOUGHT", 9)
+    texts, at = {}, 0
+    for i in range(40):
+        texts[i] = " ".join(f"w{k}" for k in range(at, at + 30))
+        at += 9 if i in (14, 27) else 2
+    frame = spark.createDataFrame(list(texts.items()), "doc_id long, text string").repartition(3)
+    found = {r.doc_id: (r.n_shingles, r.component_id) for r in similarity.similar_documents(frame, words=1).collect()}
+    assert found == links(texts, 1, 80)
+    assert {low for _, low in found.values()} == {0, 15, 28}
+
+
 def test_similar_documents_of_odd_tables(spark):
     kind = "doc_id long, text string"
     assert similarity.similar_documents(spark.createDataFrame([], kind)).count() == 0
