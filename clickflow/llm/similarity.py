@@ -7,7 +7,8 @@ shingles (a pair that is similar enough has one in common there) into
 families. Links are found within a family by searching inverted lists for the
 documents that occur in enough of them (the DivideSkip algorithm): first the
 lists of the family's first member, then, for documents unlike that one, those
-of all members.
+of all members. The latter search takes many documents at once, as a large
+family of near copies has many that are just unlike its first.
 """
 
 from __future__ import annotations
@@ -38,6 +39,10 @@ CHUNK_BYTES, CHUNK_ROWS = 4 << 20, 60_000
 MEMBERS, SOUGHT = 4000, 1000
 # Documents that are compared with the first of their families at once.
 COMPARED = 256
+# A shingle is looked up in a matrix if more than one in so many pairs of sets have it in common.
+LONG = 64
+# Pairs of sets that are counted at once, and shingles in one matrix.
+PAIRS, TOGETHER = 4 << 20, 1024
 
 _STEP = np.uint64(0x9E3779B97F4A7C15)
 _LOW, _LOW_BITS = np.uint64(40), np.uint64(2**40 - 1)
@@ -260,14 +265,18 @@ class InvertedLists:
         order = np.argsort(hashes, kind="stable")
         self.keys, starts = np.unique(hashes[order], return_index=True)
         self.bounds = np.append(starts, len(hashes))
-        self.numbers = np.repeat(np.arange(len(sets)), [len(s) for s in sets])[order].tolist()
+        self.numbers = np.repeat(np.arange(len(sets)), [len(s) for s in sets])[order]
+        self.sets = len(sets)
+
+    def __len__(self) -> int:
+        return self.sets
 
     def of(self, shingles: np.ndarray) -> list[list[int]]:
         """The lists of those ``shingles`` that a set has."""
         at = np.searchsorted(self.keys, shingles)
         shingles, at = shingles[at < len(self.keys)], at[at < len(self.keys)]
         at = at[self.keys[at] == shingles]
-        return [self.numbers[a:b] for a, b in zip(self.bounds[at].tolist(), self.bounds[at + 1].tolist())]
+        return [self.numbers[a:b].tolist() for a, b in zip(self.bounds[at].tolist(), self.bounds[at + 1].tolist())]
 
 
 def occurring(lists: list[list[int]], least: int) -> Iterator[tuple[int, int]]:
@@ -294,30 +303,66 @@ def occurring(lists: list[list[int]], least: int) -> Iterator[tuple[int, int]]:
                 yield number, n
 
 
+def common_shingles(sought: list[np.ndarray], members: list[np.ndarray], least: np.ndarray) -> np.ndarray:
+    """How many shingles each of ``sought`` (a row) has in common with each of ``members`` (a column).
+
+    Numbers below the row's ``least`` may be too low. This is DivideSkip for
+    many sets at once: the short lists are merged by counting, and only sets
+    that can still get to ``least`` are looked up in the long ones, as a
+    product of matrices.
+    """
+    rows, columns = InvertedLists(sought), InvertedLists(members)
+    _, left, right = np.intersect1d(rows.keys, columns.keys, assume_unique=True, return_indices=True)
+    a, b = rows.bounds[left], columns.bounds[right]
+    n, m = rows.bounds[left + 1] - a, columns.bounds[right + 1] - b
+    common = np.zeros((len(sought), len(members)), np.float32)
+    long_ = n * m * LONG > common.size
+
+    short = np.flatnonzero(~long_)
+    pairs = np.cumsum(n[short] * m[short])
+    for some in np.split(short, np.searchsorted(pairs, np.arange(PAIRS, pairs[-1], PAIRS))) if len(short) else ():
+        # Each row of a list, with the whole list of columns.
+        row, lengths = rows.numbers[_runs(a[some], n[some])], np.repeat(m[some], n[some])
+        column = columns.numbers[_runs(np.repeat(b[some], n[some]), lengths)]
+        cells, times = np.unique(np.repeat(row, lengths) * len(members) + column, return_counts=True)
+        common.ravel()[cells] += times
+
+    long_ = np.flatnonzero(long_)
+    aside = np.bincount(rows.numbers[_runs(a[long_], n[long_])], minlength=len(sought))
+    able = common >= (least - aside)[:, None]
+    row, column = np.flatnonzero(able.any(axis=1)), np.flatnonzero(able.any(axis=0))
+    found = np.zeros((len(row), len(column)), np.float32)
+    for some in (long_[at : at + TOGETHER] for at in range(0, len(long_), TOGETHER)):
+        has = []
+        for lists, starts, lengths, kept in ((rows, a, n, row), (columns, b, m, column)):
+            table = np.zeros((len(some), len(lists)), np.float32)
+            table[np.repeat(np.arange(len(some)), lengths[some]), lists.numbers[_runs(starts[some], lengths[some])]] = 1
+            has.append(table[:, kept])
+        found += has[0].T @ has[1]
+    common[np.ix_(row, column)] += found
+    return common
+
+
 def links_between(sought: list[tuple], members: list[tuple], percent: int) -> list[tuple]:
     """Links that connect ``sought`` documents with ``members``, both (id, n, shingles, group).
 
     Members of one group are connected already. Links within what is connected
     are left out, so there are fewer links than documents.
     """
-    parent: dict = {}
-
-    def root(x):
-        while parent.setdefault(x, x) != x:
-            parent[x] = parent[parent[x]]
-            x = parent[x]
-        return x
-
-    wanted = np.unique(np.concatenate([s[2] for s in sought]))
-    lists = InvertedLists([m[2][np.isin(m[2], wanted)] for m in members])
+    number: dict = {}
+    own, groups = (np.array([number.setdefault(x[3], len(number)) for x in side]) for side in (sought, members))
+    connected = np.arange(len(number))
+    sizes, others = (np.array([x[1] for x in side]) for side in (sought, members))
+    least = least_overlap(sizes, percent)
     out = []
-    for id_, n, shingles, group in sought:
-        for row, common in occurring(lists.of(shingles), least_overlap(n, percent)):
-            other, m, _, other_group = members[row]
-            a, b = root(("group", group)), root(("group", other_group))
-            if a != b and 100 * common >= percent * (n + m - common):
-                parent[a] = b
-                out.append((id_, other))
+    for i, common in enumerate(common_shingles([s[2] for s in sought], [m[2] for m in members], least)):
+        common = common.astype(np.int64)
+        linked = np.flatnonzero((common >= least[i]) & (100 * common >= percent * (sizes[i] + others - common)))
+        parts, first = np.unique(connected[groups[linked]], return_index=True)
+        new = parts != connected[own[i]]
+        if new.any():
+            out += [(sought[i][0], members[k][0]) for k in linked[first[new]]]
+            connected[np.isin(connected, parts[new])] = connected[own[i]]
     return out
 
 

@@ -4,6 +4,7 @@ import base64
 import gzip
 import hashlib
 import random
+import time
 
 import numpy as np
 import pytest
@@ -74,6 +75,39 @@ def test_similar_documents_of_odd_tables(spark):
     assert sorted((r.doc_id or 0, r.component_id or 0) for r in found) == [(0, 0), (1, 1), (1, 1), (2, 1)]
 
 
+@pytest.mark.parametrize("long_,pairs,together", [(1, 5, 2), (4, 50, 3), (64, 4 << 20, 1024)])
+def test_common_shingles(monkeypatch, long_, pairs, together):
+    for name, value in (("LONG", long_), ("PAIRS", pairs), ("TOGETHER", together)):
+        monkeypatch.setattr(similarity, name, value)
+    choose = random.Random(9)
+    for _ in range(50):
+        of = range(choose.choice((10, 40, 300)))
+        sought, members = (
+            [np.array(sorted({*choose.choices(of, k=20)}), np.uint64) for _ in range(choose.randint(1, 15))] for _ in range(2)
+        )
+        want = np.array([[len(np.intersect1d(x, y)) for y in members] for x in sought])
+        least = np.array([similarity.least_overlap(len(x), 60) for x in sought])
+        found, enough = similarity.common_shingles(sought, members, least), want >= least[:, None]
+        assert (found[enough] == want[enough]).all() and (found <= want).all()
+
+
+def test_search_in_a_large_family_of_near_copies():
+    """Copies of one text with a few words changed have nearly all their shingles in common with every other."""
+    choose = np.random.default_rng(3)
+    copies = []
+    for i in range(1100):
+        words = np.arange(400, dtype=np.uint64)
+        words[choose.integers(0, 400, 10)] = choose.integers(1000, 1040, 10)
+        shingles = np.unique(sum(words[k : 396 + k] * np.uint64(7919**k) for k in range(5)))
+        copies.append((i, len(shingles), shingles, i if i < 200 else ("family",)))
+    began = time.process_time()
+    found = similarity.links_between(copies[:200], copies[200:], 80)
+    assert time.process_time() - began < 10  # one pair of documents after the other takes 40 s
+    sets = {i: set(s.tolist()) for i, _, s, _ in copies}
+    alike = {i for i in range(200) if any(100 * len(sets[i] & sets[j]) >= 80 * len(sets[i] | sets[j]) for j in range(200, 1100))}
+    assert {a for a, _ in found} == alike and len(found) == len(alike)
+
+
 def test_frequent_numbers():
     choose = random.Random(8)
     for _ in range(500):
