@@ -97,6 +97,13 @@ def test_materialised_metrics_give_same_rows(spark, tmp_path):
     assert direct == written
 
 
+def test_events_are_joined_without_being_sorted(spark, capsys):
+    """A sort would hold all events of a hot user in one task."""
+    enrich(_frame(spark, EDGE_ROWS), AS_OF).explain()
+    plan = capsys.readouterr().out
+    assert "ShuffledHashJoin" in plan and "SortMergeJoin" not in plan
+
+
 @pytest.mark.parametrize("value", [dt.datetime(2024, 1, 15, 12), "2024-01-15T12:00:00Z", "2024-01-15 07:00:00-05:00", 1705320000])
 def test_as_of_forms(value):
     assert parse_as_of(value) == dt.datetime(2024, 1, 15, 12, tzinfo=dt.timezone.utc)
