@@ -8,9 +8,9 @@ merge:
 1. finds the users and buckets the new events touch;
 2. reads only those bucket directories (the touched bucket ids, at most the
    bucket count, become a partition filter);
-3. gathers the touched users' old and new events once, in the shared work
-   folder, and recomputes their metrics from that; every other row of those
-   buckets stays as it is;
+3. gathers the rows of those buckets and the new events once, in the shared
+   work folder, and recomputes the touched users' metrics from that; every
+   other row stays as it is;
 4. writes the touched buckets to a new data folder, then publishes an index
    that names each bucket's current folder. A reader goes by the latest index
    and sees the snapshot before the merge or after it, never a mix.
@@ -111,8 +111,8 @@ def merge_new_events(
     """Upsert ``new_events`` by user into the bucketed snapshot at ``snapshot_path``.
 
     ``as_of`` and ``hours`` must be those the snapshot was built with.
-    ``staging_path`` (a fresh folder on shared storage) receives the events of
-    the touched users.
+    ``staging_path`` (a fresh folder on shared storage) receives the rows of
+    the touched buckets, marked by whether their user has new events.
     """
     folders, settings = _current(spark, snapshot_path)
     if settings[:2] != (to_micros(parse_as_of(as_of)), float(hours)):
@@ -126,11 +126,14 @@ def merge_new_events(
     users = new_events.where(F.col("user_id").isNotNull()).select("user_id").distinct()
     old = _read_buckets(spark, snapshot_path, {b: folders[b] for b in touched if b in folders})
     use_micros_timestamps(spark)
-    changed = old.join(users, "user_id", "left_semi").select(*EVENT_COLUMNS).unionByName(new_events)
-    changed.write.mode("errorifexists").parquet(staging_path)
-    events = spark.read.parquet(staging_path)
+    # Marked in one join, so that the old rows are shuffled once and not for each of both kinds.
+    marked = old.join(users.withColumn("changed", F.lit(True)).hint("shuffle_hash"), "user_id", "left")
+    staged = marked.unionByName(new_events.withColumn("changed", F.lit(True)), allowMissingColumns=True)
+    staged.write.mode("errorifexists").parquet(staging_path)
+    staged = spark.read.parquet(staging_path)
+    events = staged.where("changed").select(*EVENT_COLUMNS)
     recomputed = attach(events, per_user_metrics(events, as_of, hours).select("user_id", "u_count", "u_mp_ea"))
-    kept = old.join(users, "user_id", "left_anti")
+    kept = staged.where("changed IS NULL")
     folder = uuid.uuid4().hex
     merged = recomputed.select(*ENRICHED_COLUMNS).unionByName(kept.select(*ENRICHED_COLUMNS))
     _write_buckets(merged, f"{snapshot_path}/data/{folder}", buckets)
