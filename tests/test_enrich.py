@@ -97,9 +97,10 @@ def test_materialised_metrics_give_same_rows(spark, tmp_path):
     assert direct == written
 
 
-def test_events_are_joined_without_being_sorted(spark, capsys):
+def test_events_are_joined_without_being_sorted(spark, capsys, monkeypatch, tmp_path):
     """A sort would hold all events of a hot user in one task."""
-    enrich(_frame(spark, EDGE_ROWS), AS_OF).explain()
+    monkeypatch.setitem(enrich.__globals__, "FEW_USERS", 0)
+    enrich(_frame(spark, EDGE_ROWS), AS_OF, metrics_path=str(tmp_path / "m")).explain()
     plan = capsys.readouterr().out
     assert "ShuffledHashJoin" in plan and "SortMergeJoin" not in plan
 
