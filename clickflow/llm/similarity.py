@@ -235,6 +235,21 @@ def shingle_sets(documents: DataFrame, id_col: str, text_col: str, words: int, p
     return spark.read.parquet(path)
 
 
+def distinct_sets(sets: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """``sets`` with one document for each set of shingles, and pairs (a, b) that link its copies with it."""
+    spark = sets.sparkSession
+    # Copies share all of their shingles, which are in the same order in each.
+    sets = sets.withColumn("key", F.when(F.length("shared") == 6 * F.col("n"), F.md5("shared")))
+    first = sets.groupBy(F.col("key").alias("of")).agg(F.min("id").alias("b"), F.max("id").alias("last")).where("b < last")
+    copies = sets.select("id", "key").join(first, F.col("key") == F.col("of")).where("id <> b")
+    copies.select(F.col("id").alias("a"), "b", F.col("key").alias("of")).write.parquet(path := work_path(spark, "copies"))
+    copies = spark.read.parquet(path)
+    # By id and set, as other rows of the same id may have other sets.
+    kept = sets.join(copies, (F.col("id") == F.col("a")) & (F.col("key") == F.col("of")), "left_anti").drop("key")
+    kept.write.parquet(path := work_path(spark, "distinct-sets"))
+    return spark.read.parquet(path), copies.select("a", "b")
+
+
 def _candidates(sets: DataFrame, percent: int) -> DataFrame:
     """Pairs (a, b) that connect all documents with a rare shared shingle in common."""
 
@@ -378,13 +393,13 @@ def similar_documents(
     rows that share an id count as one document with the links of each.
 
     All links are found, but copies are never expanded into pairs: identical
-    sets in a chunk are represented by one, and documents that a link to the
-    family's first member connects are not compared with each other. Families
+    sets are represented by one, and documents that a link to the family's
+    first member connects are not compared with each other. Families
     of any size are searched in blocks of bounded size.
     """
     spark = documents.sparkSession
     sets = shingle_sets(documents, id_col, text_col, words, percent)
-    able = sets.where("shared IS NOT NULL AND id = same_as").select("id", "n", "shared")
+    able, copies = distinct_sets(sets.where("shared IS NOT NULL AND id = same_as").select("id", "n", "shared"))
     families = connected_components(_candidates(able, percent)).select(F.col("id").alias("of"), F.col("component").alias("family"))
     members = able.join(families, F.col("id") == F.col("of")).drop("of")
     # Joined on the id alone, as above, so that the sets are shuffled once for both.
@@ -439,7 +454,7 @@ def similar_documents(
     key = ("family", "block", "part")
     edge = T.StructType([T.StructField(c, members.schema["id"].dataType) for c in ("a", "b")])
     found = every.groupBy(*key).cogroup(unlike.groupBy(*key)).applyInArrow(search, edge)
-    links = members.where("linked").select(F.col("id").alias("a"), F.col("family").alias("b")).union(found)
+    links = members.where("linked").select(F.col("id").alias("a"), F.col("family").alias("b")).union(found).union(copies)
     components = connected_components(links).withColumnRenamed("id", "of")
     return sets.join(components, F.col("same_as") == F.col("of"), "left").select(
         F.col("id").alias(id_col), F.col("n").alias("n_shingles"), F.coalesce("component", "same_as").alias("component_id")

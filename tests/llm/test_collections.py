@@ -67,6 +67,29 @@ def test_a_family_of_unlike_documents(spark, monkeypatch):
     assert {low for _, low in found.values()} == {0, 15, 28}
 
 
+def test_copies_are_searched_for_once(spark, monkeypatch):
+    """Copies in several chunks count as one document when near copies are looked for, and still get its component."""
+    searched, candidates = [], similarity._candidates
+
+    def count(sets, percent):
+        searched.append(sets.count())
+        return candidates(sets, percent)
+
+    monkeypatch.setattr(similarity, "_candidates", count)
+    monkeypatch.setattr(similarity, "CHUNK_ROWS", 2)
+    words = [f"w{k}" for k in range(30)]
+    different = [" ".join(words), " ".join(words[:-1]), " ".join(reversed(words))]
+    texts = {i: different[i % 3] for i in range(60)}
+    # Id 7 has a second row, with a text of its own that is like that of 100 alone.
+    rows = [*texts.items(), (7, "a b c d e f g h i j k"), (100, "a b c d e f g h i j k l")]
+    frame = spark.createDataFrame(rows, "doc_id long, text string").repartition(5)
+    found = {(r.doc_id, r.n_shingles): r.component_id for r in similarity.similar_documents(frame).collect()}
+    low = {0: 0, 1: 0, 2: 2}
+    assert {i: found[i, len(t.split()) - 4] for i, t in texts.items()} == {i: low[i % 3] for i in texts}
+    assert found[7, 7] == found[100, 8] == 0
+    assert searched == [5]
+
+
 def test_similar_documents_of_odd_tables(spark):
     kind = "doc_id long, text string"
     assert similarity.similar_documents(spark.createDataFrame([], kind)).count() == 0
